@@ -29,6 +29,18 @@ from pairscore.operators.terms import (
 )
 
 
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def exact_sum(value: Column) -> Column:
+    """Sum of doubles that does not depend on the order rows arrive in.
+
+    Each term is rounded once to 18 decimals and added as a decimal, which is
+    exact and associative, so the result is the same for any partitioning.
+    """
+    return F.sum(value.cast(EXACT_SUM_TYPE)).cast("double")
+
+
 def idf_value(n: Column, doc_freq: Column) -> Column:
     """``ln((N + 1) / (doc_freq + 1))``."""
     return F.log((n + F.lit(1.0)) / (doc_freq + F.lit(1.0)))
@@ -158,8 +170,8 @@ class TermTables:
     def product_norms(self) -> DataFrame:
         """``product_uid, description_dd, attributes_dd``: squared norms of product vectors."""
         return self.product_weights.groupBy("product_uid").agg(
-            *[F.sum(F.when(F.col("field") == name, F.col("weight") * F.col("weight"))
-                    .otherwise(F.lit(0.0))).alias(f"{name}_dd")
+            *[exact_sum(F.when(F.col("field") == name, F.col("weight") * F.col("weight"))
+                        .otherwise(F.lit(0.0))).alias(f"{name}_dd")
               for name, _ in PRODUCT_FIELDS])
 
     @cached_property
@@ -199,7 +211,7 @@ class TermTables:
         for part in parts[1:]:
             union = union.unionByName(part)
         return union.groupBy("id").agg(
-            *[F.sum(c).alias(c) for c in
+            *[exact_sum(F.col(c)).alias(c) for c in
               ("qq", "title_dd", "title_dot", "description_dot", "attributes_dot")])
 
 

@@ -96,7 +96,7 @@ def run_with_deltas(stream: DataFrame, work: str, delta_of) -> str:
 def read_deltas(spark: SparkSession, deltas: str, schema: str) -> DataFrame:
     """All deltas written so far (empty when the feed had no rows)."""
     try:
-        return spark.read.parquet(deltas)
+        return spark.read.parquet(deltas).drop("batch")
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return spark.createDataFrame([], schema)
