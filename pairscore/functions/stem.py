@@ -19,6 +19,8 @@ the token.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -208,7 +210,19 @@ def _step5(s: Column) -> Column:
 
 def stem(token: Column | str) -> Column:
     """The Porter2 stem of ``token`` (null stays null)."""
-    token = F.col(token) if isinstance(token, str) else token
+    if isinstance(token, str):
+        return _stem_of_column(token)
+    return _stem_expression(token)
+
+
+@functools.lru_cache(maxsize=64)
+def _stem_of_column(name: str) -> Column:
+    # Building the expression takes a few thousand calls into the JVM; a column
+    # expression is immutable and unresolved, so one copy per name is reused.
+    return _stem_expression(F.col(name))
+
+
+def _stem_expression(token: Column) -> Column:
 
     def after_1a(s: Column) -> Column:
         state = s

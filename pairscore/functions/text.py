@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # The six white-space characters a token boundary is made of: space, tab, line
 # feed, vertical tab, form feed and carriage return.  A no-break space is not one.
 SEPARATOR_CLASS = "[ \\t\\n\\x0B\\f\\r]"
+SEPARATORS_BUT_SPACE = "\t\n\x0b\f\r"
 
 # Spark's default English stop-word list (181 words, in its own order), as
 # returned by StopWordsRemover.loadDefaultStopWords("english").
@@ -48,15 +49,35 @@ def tokenize(text: Column | str) -> Column:
     pieces at the end are dropped; empty text gives ``[""]`` and text made only of
     separators gives ``[]``.  Punctuation stays attached.  Null text is null.
     """
-    lowered = F.lower(_text(text))
-    stripped = F.regexp_replace(lowered, SEPARATOR_CLASS + "+$", "")
+    # Every separator becomes a space, so trailing ones go with a plain right
+    # trim and the split is on one literal character (no regex engine involved).
+    spaced = F.translate(F.lower(_text(text)), SEPARATORS_BUT_SPACE, " " * len(SEPARATORS_BUT_SPACE))
+    stripped = F.rtrim(spaced)
     return (
-        F.when(lowered == "", F.array(F.lit("")))
+        F.when(spaced == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, SEPARATOR_CLASS, -1))
+        .otherwise(F.split(stripped, " ", -1))
     )
 
 
+def token_pieces(text: Column | str) -> tuple[Column, Column]:
+    """``(pieces, blank)`` for exploding tokens without building a conditional array.
+
+    ``pieces`` is the text split at separators with trailing separators removed
+    (empty text gives ``[""]``); ``blank`` is true for text made only of
+    separators, whose single ``""`` piece is not a token.  Exploding ``pieces``
+    and dropping rows where ``blank`` holds yields exactly ``tokenize(text)``.
+    """
+    spaced = F.translate(F.lower(_text(text)), SEPARATORS_BUT_SPACE, " " * len(SEPARATORS_BUT_SPACE))
+    stripped = F.rtrim(spaced)
+    return F.split(stripped, " ", -1), (stripped == "") & (spaced != "")
+
+
+def is_lowercase_stop_word(token: Column | str) -> Column:
+    """``is_stop_word`` for tokens that are already lower-case (as tokenize makes them)."""
+    return _text(token).isin(list(ENGLISH_STOP_WORDS))
+
+
 def is_stop_word(token: Column | str) -> Column:
     """True for tokens in the English stop-word list, ignoring case."""
     return F.lower(_text(token)).isin(list(ENGLISH_STOP_WORDS))
@@ -74,7 +95,7 @@ def query_terms(search_term: Column | str) -> Column:
     spaces only gives ``[]``.
     """
     text = _text(search_term)
-    stripped = F.regexp_replace(text, " +$", "")
+    stripped = F.rtrim(text)
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

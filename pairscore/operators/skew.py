@@ -38,11 +38,12 @@ def heavy_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFr
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, salt_from: str,
-                     partitions: int | None = None) -> DataFrame:
-    """``left LEFT JOIN right USING (key)``, with heavy keys of ``left`` spread out.
+                     partitions: int | None = None, how: str = "left") -> DataFrame:
+    """``left JOIN right USING (key)`` (left outer by default), heavy keys of ``left`` spread.
 
-    ``right`` must hold at most one row per key (a dimension such as product text).
     ``salt_from`` names a column of ``left`` whose hash picks the salt of each row.
+    Every row of ``right`` with a heavy key is replicated once per salt, so
+    ``right`` should hold few rows per key (product text, or a product's buckets).
     """
     heavy = F.broadcast(heavy_keys(left, key, partitions))
     salted_left = (
@@ -60,4 +61,4 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, salt_from: str
             .otherwise(F.array(F.lit(0).cast("long")))))
         .drop("_salts")
     )
-    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
+    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from pairscore.functions.hashing import bucket_of
 from pairscore.functions.stem import stem, with_stem
-from pairscore.functions.text import is_stop_word, remove_stop_words, tokenize
+from pairscore.functions.text import (
+    is_lowercase_stop_word,
+    remove_stop_words,
+    token_pieces,
+    tokenize,
+)
 
 # Field name -> column of the enriched pairs table holding its text.
 PAIR_FIELDS = (("search_term", "search_term"), ("title", "product_title"))
@@ -44,9 +49,11 @@ def remove_stop_word_fields(enriched: DataFrame) -> DataFrame:
 
 def term_rows(texts: DataFrame, keys: list[str]) -> DataFrame:
     """One row per non-stop-word token occurrence: ``keys..., field, token``."""
+    pieces, blank = token_pieces("text")
     return (
-        texts.select(*keys, "field", F.explode(tokenize("text")).alias("token"))
-        .where(~is_stop_word("token"))
+        texts.select(*keys, "field", blank.alias("_blank"), F.explode(pieces).alias("token"))
+        .where(~F.col("_blank") & ~is_lowercase_stop_word("token"))
+        .drop("_blank")
     )
 
 

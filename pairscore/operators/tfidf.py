@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairscore import NUM_BUCKETS
-from pairscore.session import cut_lineage
+from pairscore.operators.skew import salted_left_join
+from pairscore.session import reuse
 from pairscore.operators.terms import (
     PAIR_FIELDS,
     PRODUCT_FIELDS,
@@ -73,7 +74,7 @@ class TermTables:
         # The batch is read by several branches (counts, IDF, enrichment); it is
         # materialised once so the de-duplicating shuffle and the tokenizing of
         # product text run once per batch.
-        self.pairs = cut_lineage(pairs)
+        self.pairs = reuse(pairs)
         self.products = products
         self.fitted = fitted
         self.num_buckets = num_buckets
@@ -83,7 +84,7 @@ class TermTables:
     def batch_products(self) -> DataFrame:
         """``product_uid, n_pairs, product_attributes, product_description`` for the batch."""
         counts = self.pairs.groupBy("product_uid").agg(F.count(F.lit(1)).alias("n_pairs"))
-        return cut_lineage(counts.join(self.products, "product_uid", "left"))
+        return reuse(counts.join(self.products, "product_uid", "left"))
 
     @cached_property
     def n_pairs(self) -> Column:
@@ -106,12 +107,12 @@ class TermTables:
     @cached_property
     def pair_counts(self) -> DataFrame:
         """``id, product_uid, field, bucket, count`` for search_term and title."""
-        return cut_lineage(bucket_counts(self.pair_stems, ["id", "product_uid"]))
+        return reuse(bucket_counts(self.pair_stems, ["id", "product_uid"]))
 
     @cached_property
     def product_counts(self) -> DataFrame:
         """``product_uid, n_pairs, field, bucket, count`` for description and attributes."""
-        return cut_lineage(bucket_counts(self.product_stems, ["product_uid", "n_pairs"]))
+        return reuse(bucket_counts(self.product_stems, ["product_uid", "n_pairs"]))
 
     def counts_per_pair(self) -> DataFrame:
         """``id, field, bucket, count`` for all four fields of every pair.
@@ -119,8 +120,9 @@ class TermTables:
         Product fields are expanded to each pair of the product; this output grows
         with pairs times product vocabulary, so features never use it.
         """
-        product_side = self.pairs.select("id", "product_uid").join(
-            self.product_counts.drop("n_pairs"), "product_uid")
+        product_side = salted_left_join(
+            self.pairs.select("id", "product_uid"), self.product_counts.drop("n_pairs"),
+            "product_uid", salt_from="id", how="inner")
         return self.pair_counts.select("id", "field", "bucket", "count").unionByName(
             product_side.select("id", "field", "bucket", "count"))
 
@@ -160,8 +162,10 @@ class TermTables:
 
     def weights_per_pair(self) -> DataFrame:
         """``id, field, bucket, weight`` for all four fields of every pair."""
-        product_side = self.pairs.select("id", "product_uid").join(
-            self.product_weights.select("product_uid", "field", "bucket", "weight"), "product_uid")
+        product_side = salted_left_join(
+            self.pairs.select("id", "product_uid"),
+            self.product_weights.select("product_uid", "field", "bucket", "weight"),
+            "product_uid", salt_from="id", how="inner")
         return self.pair_weights.select("id", "field", "bucket", "weight").unionByName(
             product_side.select("id", "field", "bucket", "weight"))
 

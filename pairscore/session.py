@@ -59,15 +59,26 @@ def scratch_path(spark: SparkSession, name: str) -> str | None:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably when a shared checkpoint folder exists, else cache it.
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` for several readers in the same job (memory, spilling to disk).
 
-    A reliable checkpoint survives the loss of the executors that computed it;
-    without a shared folder the cached copy is rebuilt from lineage on loss.
+    Lost blocks are recomputed from lineage, so executor loss costs time, not
+    results.
     """
-    spark = df.sparkSession
-    if checkpoint_root(spark) is not None:
-        return df.checkpoint(eager=True)
     from pyspark import StorageLevel
 
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Used for tables that many passes read (model training input, the static side
+    of a stream): the written copy survives executor loss without recomputing the
+    plan behind it.  Without a configured folder the table is kept with ``reuse``.
+    """
+    path = scratch_path(df.sparkSession, name)
+    if path is None:
+        return reuse(df)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
