@@ -6,9 +6,11 @@ model and a handful of metrics reach the driver.
 
 Repeatability: the train/validation split and the cross-validation folds are a
 function of the pair id and the seed only, and the training rows are
-hash-partitioned by id into a fixed number of partitions and sorted inside
-them before a fit, so tree sampling sees the same rows in the same order
-however the input was partitioned.
+hash-partitioned by id and sorted inside the partitions before a fit.  The
+number of partitions follows from the number of training rows alone (one per
+``ROWS_PER_FIT_PARTITION``), so tree sampling sees the same rows in the same
+order however the input was partitioned, and large training sets still spread
+over the cluster.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ from pairscore.session import cut_lineage
 SPLIT_MODULUS = 1000003
 SPLIT_MULTIPLIER = 618034
 TRAIN_FRACTION = 0.7
-FIT_PARTITIONS = 8
+ROWS_PER_FIT_PARTITION = 500_000
 
 
 def unit_hash(id_col: Column | str, seed: int = SEED) -> Column:
@@ -60,8 +62,15 @@ def fold_of(id_col: Column | str = "id", folds: int = 3, seed: int = SEED) -> Co
     return F.floor(unit_hash(id_col, seed) * F.lit(folds)).cast("int")
 
 
-def training_frame(features: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+def fit_partitions(features: DataFrame) -> int:
+    """Partitions for a training set: one per ``ROWS_PER_FIT_PARTITION`` rows."""
+    rows = features.count()
+    return max(1, -(-rows // ROWS_PER_FIT_PARTITION))
+
+
+def training_frame(features: DataFrame, partitions: int | None = None) -> DataFrame:
     """``id, label, features`` (a vector), laid out the same way for any input order."""
+    partitions = partitions or fit_partitions(features)
     return (
         features.select("id", F.col("relevance").alias("label"),
                         array_to_vector("features").alias("features"))

@@ -47,6 +47,18 @@ def idf_value(n: Column, doc_freq: Column) -> Column:
     return F.log((n + F.lit(1.0)) / (doc_freq + F.lit(1.0)))
 
 
+def require_unique_ids(pairs: DataFrame) -> None:
+    """Fail when an id occurs twice: sparse vectors are keyed by id and would merge.
+
+    Pairs that were de-duplicated on id are already partitioned by it, so this
+    group-by needs no shuffle.
+    """
+    repeated = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    found = repeated.limit(1).collect()
+    if found:
+        raise ValueError(f"pair id {found[0]['id']} occurs {found[0]['_n']} times")
+
+
 @dataclass
 class FittedIdf:
     """An IDF table ``field, bucket, doc_freq, idf`` fitted on ``n`` pairs."""
@@ -70,7 +82,7 @@ class TermTables:
     """
 
     def __init__(self, pairs: DataFrame, products: DataFrame, fitted: FittedIdf | None = None,
-                 num_buckets: int = NUM_BUCKETS):
+                 num_buckets: int = NUM_BUCKETS, check_unique: bool = True):
         # The batch is read by several branches (counts, IDF, enrichment); it is
         # materialised once so the de-duplicating shuffle and the tokenizing of
         # product text run once per batch.
@@ -78,6 +90,8 @@ class TermTables:
         self.products = products
         self.fitted = fitted
         self.num_buckets = num_buckets
+        if check_unique:
+            require_unique_ids(self.pairs)
 
     # ---- inputs at their natural grain -------------------------------------------
     @cached_property

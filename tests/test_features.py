@@ -120,3 +120,14 @@ def test_plan_has_no_python_or_cartesian_step(real_features):
     plan = real_features._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_repeated_ids_are_rejected(spark):
+    # Made-up pairs where one id arrives with two different rows.
+    rows = [(1, 10, "Drill", "drill", 2.0), (1, 11, "Saw", "saw", 1.0)]
+    pairs = spark.createDataFrame(rows, "id long, product_uid long, product_title string, "
+                                        "search_term string, relevance double")
+    products = spark.createDataFrame([], "product_uid long, product_attributes string, "
+                                         "product_description string")
+    with pytest.raises(ValueError):
+        TermTables(pairs, products)
