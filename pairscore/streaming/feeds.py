@@ -53,14 +53,25 @@ def work_folder(spark: SparkSession, name: str, work_dir: str | None = None) ->
     return os.path.join(root, "pairscore-streams", f"{name}-{uuid.uuid4().hex}")
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def feed(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The query feed as a stream, one file per micro-batch, in arrival (file) order."""
-    return (
-        spark.readStream.schema(QUERY_PAIRS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", FEED_TABLE)
-        .parquet(data_dir)
-    )
+    """The query feed as a stream, ``files_per_batch`` files per micro-batch, in file order.
+
+    ``<data_dir>/query_pairs.parquet`` is either a folder that arrival files land
+    in, or a single file (the whole feed arriving at once).
+    """
+    reader = (spark.readStream.schema(QUERY_PAIRS_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_batch))
+    table = os.path.join(data_dir, FEED_TABLE)
+    if _is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", FEED_TABLE).parquet(data_dir)
 
 
 def distinct_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pairscore.plans import feature_jobs
@@ -47,3 +49,45 @@ def test_streamed_scores_equal_shared_idf_scores(spark, sf0001):
     joined = streamed.join(batch, "id")
     assert joined.count() == batch.count() == streamed.count()
     assert joined.where(F.abs(F.col("s") - F.col("b")) > 1e-9).count() == 0
+
+
+@pytest.fixture(scope="module")
+def split_feed(spark, sf001):
+    """A copy of the sf0.01 tables whose query feed arrives as four files, in row order."""
+    folder = tempfile.mkdtemp(prefix="feed-")
+    for table in ("judged_pairs", "product_attributes", "product_descriptions"):
+        spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).write.parquet(
+            os.path.join(folder, f"{table}.parquet"))
+    feed_rows = spark.read.parquet(os.path.join(sf001, "query_pairs.parquet")).coalesce(1) \
+        .withColumn("_arrival", F.monotonically_increasing_id())
+    feed_folder = os.path.join(folder, "query_pairs.parquet")
+    feed_rows.repartitionByRange(4, "_arrival").sortWithinPartitions("_arrival").drop(
+        "_arrival").write.parquet(feed_folder)
+    # A file stream takes files in modification-time order: stamp them in arrival order.
+    parts = sorted(n for n in os.listdir(feed_folder) if n.startswith("part-"))
+    for position, name in enumerate(parts):
+        stamp = 1_700_000_000 + 60 * position
+        os.utime(os.path.join(feed_folder, name), (stamp, stamp))
+    return folder
+
+
+def test_multi_batch_dedup_equals_batch(spark, split_feed):
+    streamed = feeds.stream_dedup_query_pairs(spark, split_feed)
+    batch = feature_jobs.load_query_pairs(spark, split_feed)
+    assert streamed.count() == batch.count() == streamed.select("id").distinct().count()
+    assert streamed.exceptAll(batch).count() == 0
+
+
+def test_multi_batch_hourly_volume_equals_batch(spark, split_feed):
+    streamed = feeds.stream_hourly_volume(spark, split_feed)
+    rows = feature_jobs.load_query_pairs(spark, split_feed).where(F.col("submitted_at").isNotNull())
+    batch = rows.groupBy(F.date_trunc("hour", "submitted_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_distinct("product_uid").alias("products"))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_multi_batch_document_frequencies_equal_batch(spark, split_feed):
+    streamed = feeds.stream_document_frequencies(spark, split_feed)
+    batch = feature_jobs.query_tables(spark, split_feed).own_idf.table.select(
+        "field", "bucket", "doc_freq")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
