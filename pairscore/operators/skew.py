@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _partitions(df: DataFrame) -> int:
@@ -33,8 +34,10 @@ def heavy_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFr
     parts = partitions or _partitions(df)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.select(F.sum("_rows")).scalar()
-    salts = F.ceil(F.col("_rows") * F.lit(parts) / total).cast("int")
-    return counts.where(F.col("_rows") * F.lit(parts) > total).select(key, salts.alias("_salts"))
+    # The share is computed once so the total is one scalar subquery.
+    shares = counts.select(key, (F.col("_rows") * F.lit(parts) / total).alias("_share"))
+    return shares.where(F.col("_share") > 1).select(
+        key, F.ceil("_share").cast("int").alias("_salts"))
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, salt_from: str,
@@ -45,7 +48,12 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, salt_from: str
     Every row of ``right`` with a heavy key is replicated once per salt, so
     ``right`` should hold few rows per key (product text, or a product's buckets).
     """
-    heavy = F.broadcast(heavy_keys(left, key, partitions))
+    # The heavy-key table has at most P rows, so it is computed once, brought to
+    # the driver and broadcast as a literal table to both sides.
+    found = heavy_keys(left, key, partitions).collect()
+    schema = T.StructType([left.schema[key], T.StructField("_salts", T.IntegerType())])
+    heavy = F.broadcast(left.sparkSession.createDataFrame(
+        [(r[key], r["_salts"]) for r in found], schema))
     salted_left = (
         left.join(heavy, key, "left")
         .withColumn("_salt", F.when(F.col("_salts").isNotNull(),

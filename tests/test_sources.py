@@ -31,6 +31,8 @@ def test_prediction_sink_replaces_output(spark):
     write_predictions(second, folder)
     back = spark.read.schema("id long, prediction double").csv(folder).collect()
     assert [(r.id, r.prediction) for r in back] == [(3, 3.0)]
-    names = [n for n in os.listdir(folder) if n.startswith("part-")]
-    with open(os.path.join(folder, names[0]), encoding="utf-8") as f:
-        assert f.read().strip() == "3,3.0"
+    lines = []
+    for name in sorted(n for n in os.listdir(folder) if n.startswith("part-")):
+        with open(os.path.join(folder, name), encoding="utf-8") as f:
+            lines += [line.strip() for line in f if line.strip()]
+    assert lines == ["3,3.0"]
