@@ -185,3 +185,43 @@ def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame
     texts = chosen.select("product_uid", F.lit("description").alias("field"), "text")
     stem_sets = stemmed_counts(texts, ["product_uid"]).select("product_uid", "stem").distinct()
     return near_duplicate_pairs(stem_sets)
+
+
+# ---- retrieval ----------------------------------------------------------------------
+
+def rank_products_for_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``search_key, rank, product_uid, score``: each search key's k most similar products.
+
+    A product's document is its attribute text plus its chosen description; IDF
+    is fitted over catalogue products.  The empty token is left out on both sides
+    (it marks missing text, not a word).  Retrieval is exact (see
+    ``operators.retrieval``).
+    """
+    from pairscore.functions.hashing import bucket_of
+    from pairscore.operators.products import product_text
+    from pairscore.operators.retrieval import top_k_by_cosine
+    from pairscore.operators.tfidf import idf_value
+
+    inputs = Inputs(spark, data_dir)
+    products = product_text(inputs.attributes(), inputs.descriptions())
+    texts = unpivot_fields(products, ["product_uid"], (("description", "product_description"),
+                                                       ("attributes", "product_attributes")))
+    doc_counts = stemmed_counts(texts, ["product_uid"]).where(F.col("stem") != "").groupBy(
+        "product_uid", "bucket").agg(F.sum("count").alias("count"))
+    n_products = products.select(F.count(F.lit(1))).scalar()
+    idf = doc_counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq")).select(
+        "bucket", idf_value(n_products, F.col("doc_freq")).alias("idf"))
+    documents = doc_counts.join(F.broadcast(idf), "bucket").select(
+        F.col("product_uid").alias("doc"), "bucket", (F.col("count") * F.col("idf")).alias("weight"))
+    keys = inputs.queries().select(search_key("search_term").alias("search_key")).distinct()
+    key_texts = keys.select("search_key", F.lit("search_term").alias("field"),
+                            F.col("search_key").alias("text"))
+    key_counts = stemmed_counts(key_texts, ["search_key"]).where(F.col("stem") != "").groupBy(
+        "search_key", "bucket").agg(F.sum("count").alias("count"))
+    unseen = F.log(n_products + F.lit(1.0))
+    queries = key_counts.join(F.broadcast(idf), "bucket", "left").select(
+        F.col("search_key").alias("query"), "bucket",
+        (F.col("count") * F.coalesce(F.col("idf"), unseen)).alias("weight"))
+    ranked = top_k_by_cosine(queries, documents, k=k)
+    return ranked.select(F.col("query").alias("search_key"), "rank",
+                         F.col("doc").alias("product_uid"), "score")
