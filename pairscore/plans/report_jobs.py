@@ -197,7 +197,6 @@ def rank_products_for_terms(spark: SparkSession, data_dir: str, k: int = 10) ->
     (it marks missing text, not a word).  Retrieval is exact (see
     ``operators.retrieval``).
     """
-    from pairscore.functions.hashing import bucket_of
     from pairscore.operators.products import product_text
     from pairscore.operators.retrieval import top_k_by_cosine
     from pairscore.operators.tfidf import idf_value

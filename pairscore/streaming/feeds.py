@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pairscore.functions.text import containment_hits
 from pairscore.operators import models
 from pairscore.operators.features import HIT_SOURCES, relevance_features
-from pairscore.operators.products import product_text
 from pairscore.operators.tfidf import TermTables
 from pairscore.plans.inputs import Inputs
 from pairscore.session import checkpoint_root, cut_lineage

@@ -1,4 +1,4 @@
-"""Cleaning, enrichment and data-quality queries against DuckDB reference SQL."""
+"""Cleaning, enrichment and data-quality queries against DuckDB SQL stating their results."""
 
 from __future__ import annotations
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
-from pyspark.sql import functions as F
 
 from pairscore.functions.grades import grade_problem, parse_grade
 from pairscore.functions.text import (
