@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairscore.plans import model_jobs
+from pairscore.plans import feature_jobs, model_jobs
 from pairscore.sources.sinks import write_predictions
 
 
 def predict_and_write(spark: SparkSession, data_dir: str, output: str,
-                      shared_idf: bool = False) -> DataFrame:
-    """Train on all usable judged pairs, score every query pair, replace ``output``."""
+                      quarantine: str | None = None, shared_idf: bool = False) -> DataFrame:
+    """Train on all usable judged pairs, score every query pair, replace ``output``.
+
+    When ``quarantine`` is given, the judged pairs whose grade is unusable are
+    written there (Parquet, replaced) with their raw value and reason.
+    """
+    if quarantine:
+        feature_jobs.quarantined_labels(spark, data_dir).write.mode("overwrite").parquet(quarantine)
     scores = (model_jobs.predict_relevance_shared_idf if shared_idf
               else model_jobs.predict_relevance)(spark, data_dir)
     write_predictions(scores, output)

@@ -36,3 +36,15 @@ def test_prediction_sink_replaces_output(spark):
         with open(os.path.join(folder, name), encoding="utf-8") as f:
             lines += [line.strip() for line in f if line.strip()]
     assert lines == ["3,3.0"]
+
+
+def test_predict_and_write(spark, sf0001):
+    from pairscore.plans.workflows import predict_and_write
+
+    root = tempfile.mkdtemp(prefix="job-")
+    output, quarantine = os.path.join(root, "predictions"), os.path.join(root, "quarantine")
+    predict_and_write(spark, sf0001, output, quarantine=quarantine)
+    predicted = spark.read.schema("id long, prediction double").csv(output)
+    queries = spark.read.parquet(os.path.join(sf0001, "query_pairs.parquet")).select("id").distinct()
+    assert predicted.count() == predicted.select("id").distinct().count() == queries.count()
+    assert spark.read.parquet(quarantine).columns == ["id", "raw_relevance", "reason"]
