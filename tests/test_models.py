@@ -69,3 +69,27 @@ def test_predictions_repeat_across_partitioning(spark, features):
     a = models.predict(model, features).withColumnRenamed("prediction", "a")
     b = models.predict(again, features).withColumnRenamed("prediction", "b")
     assert a.join(b, "id").where(F.abs(F.col("a") - F.col("b")) > 1e-9).count() == 0
+
+
+def test_ranking_and_correlation_laws(spark, sf001):
+    from pairscore.plans import report_jobs
+
+    ndcg = [r.ndcg for r in model_jobs.ranking_quality_by_query(spark, sf001).collect()]
+    assert all(v is None or 0.0 <= v <= 1.0 + 1e-12 for v in ndcg)
+    correlations = report_jobs.feature_label_correlation(spark, sf001).collect()
+    assert len(correlations) == 12
+    assert all(r.correlation is None or -1.0 <= r.correlation <= 1.0 for r in correlations)
+
+
+def test_cross_validation_rows_add_up(spark, features):
+    rows = {r.fold: r for r in models.cross_validate(features).collect()}
+    n = features.count()
+    assert sorted(rows) == ["0", "1", "2", "mean"]
+    assert sum(rows[k]["rows"] for k in "012") == rows["mean"]["rows"] == n
+    assert all(abs(rows[k]["rows"] - n / 3) <= 3 * np.sqrt(n) for k in "012")
+    folded = features.withColumn("_fold", models.fold_of("id"))
+    for k in range(3):
+        mean = folded.where(F.col("_fold") != k).agg(F.avg("relevance")).first()[0]
+        baseline = folded.where(F.col("_fold") == k).agg(
+            F.sqrt(F.avg(F.pow(F.col("relevance") - mean, 2)))).first()[0]
+        assert rows[str(k)].rmse < baseline
