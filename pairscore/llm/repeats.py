@@ -124,7 +124,7 @@ class SuffixIndex:
     each different sampled suffix, with the first place where it occurs.
     """
 
-    ROWS = "gram long, filed long, doc_id long, low int, high int"
+    ROWS = "gram long, filed long, doc_id long, low int, high int, again boolean"
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
@@ -138,10 +138,11 @@ class SuffixIndex:
         """
         own = _suffix_rows(docs).withColumn("new", F.lit(True))
         for _, level in self.levels:
-            own = own.unionByName(level.withColumn("new", F.lit(False)))
+            own = own.unionByName(level.select("*", F.lit(False).alias("again"),
+                                               F.lit(False).alias("new")))
         alike = Window.partitionBy("gram")
         first = F.row_number().over(Window.partitionBy("gram", "filed").orderBy("doc_id", "low"))
-        scanned = (own.withColumn("first", first == 1)
+        scanned = (own.withColumn("first", (first == 1) & ~F.col("again"))
                    .withColumn("shared", F.min("filed").over(alike) != F.max("filed").over(alike))
                    .withColumn("kinds", F.sum(F.col("first").cast("long")).over(alike)))
         matched = (F.col("new") & ~F.col("first")) | (F.col("first") & F.col("shared"))
@@ -163,10 +164,15 @@ def _suffix_rows(docs: DataFrame) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, gram, filed, low, high = sampled_suffixes(*text_bytes(batch.column(1)))
+            doc_id = batch.column(0).to_numpy()[row]
+            # What repeats within the batch is settled here and filed apart, so that many
+            # copies of a text do not all meet in one task.
+            again = _later_stretches(filed, doc_id, low)
+            gram = np.where(again, _mix(filed + np.arange(len(filed), dtype=np.uint64)), gram)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(gram.view(np.int64)), pa.array(filed.view(np.int64)),
-                 batch.column(0).take(pa.array(row)), pa.array(low.astype(np.int32)),
-                 pa.array(high.astype(np.int32))], ["gram", "filed", "doc_id", "low", "high"])
+                 pa.array(doc_id), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
+                 pa.array(again)], ["gram", "filed", "doc_id", "low", "high", "again"])
 
     return docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
