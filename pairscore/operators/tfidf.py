@@ -86,19 +86,29 @@ class TermTables:
         # The batch is read by several branches (counts, IDF, enrichment); it is
         # materialised once so the de-duplicating shuffle and the tokenizing of
         # product text run once per batch.
-        self.pairs = reuse(pairs)
+        self._kept: list[DataFrame] = []
+        self.pairs = self._keep(pairs)
         self.products = products
         self.fitted = fitted
         self.num_buckets = num_buckets
         if check_unique:
             require_unique_ids(self.pairs)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        self._kept.append(reuse(df))
+        return self._kept[-1]
+
+    def release(self) -> None:
+        """Free the tables kept for reuse, once the batch's results are written."""
+        while self._kept:
+            self._kept.pop().unpersist()
+
     # ---- inputs at their natural grain -------------------------------------------
     @cached_property
     def batch_products(self) -> DataFrame:
         """``product_uid, n_pairs, product_attributes, product_description`` for the batch."""
         counts = self.pairs.groupBy("product_uid").agg(F.count(F.lit(1)).alias("n_pairs"))
-        return reuse(counts.join(self.products, "product_uid", "left"))
+        return self._keep(counts.join(self.products, "product_uid", "left"))
 
     @cached_property
     def n_pairs(self) -> Column:
@@ -121,12 +131,12 @@ class TermTables:
     @cached_property
     def pair_counts(self) -> DataFrame:
         """``id, product_uid, field, bucket, count`` for search_term and title."""
-        return reuse(bucket_counts(self.pair_stems, ["id", "product_uid"]))
+        return self._keep(bucket_counts(self.pair_stems, ["id", "product_uid"]))
 
     @cached_property
     def product_counts(self) -> DataFrame:
         """``product_uid, n_pairs, field, bucket, count`` for description and attributes."""
-        return reuse(bucket_counts(self.product_stems, ["product_uid", "n_pairs"]))
+        return self._keep(bucket_counts(self.product_stems, ["product_uid", "n_pairs"]))
 
     def counts_per_pair(self) -> DataFrame:
         """``id, field, bucket, count`` for all four fields of every pair.
@@ -218,7 +228,8 @@ class TermTables:
                 "id", zero.alias("qq"), zero.alias("title_dd"),
                 (F.col("qw") * F.col("tw")).alias("title_dot"), zero.alias("description_dot"),
                 zero.alias("attributes_dot")),
-            query.join(product, ["product_uid", "bucket"]).select(
+            salted_left_join(query, product, "product_uid", salt_from="id", how="inner",
+                             also=("bucket",), counted=self.pairs).select(
                 "id", zero.alias("qq"), zero.alias("title_dd"), zero.alias("title_dot"),
                 F.when(F.col("field") == "description", F.col("qw") * F.col("pw"))
                 .otherwise(zero).alias("description_dot"),

@@ -9,11 +9,9 @@ unfinished batch with the same id, input and state, a rerun after a stop never
 loses or repeats a pair and never counts it twice.  The final result is a plain
 batch aggregate over the deltas.
 
-De-duplication keys on ``(id, submitted_at)`` (copies are whole-row identical)
-under a watermark of ``LATE_DELAY`` on ``submitted_at``: rows up to 48 hours late
-are kept, de-duplication state is evicted once the watermark passes, and a copy
-arriving after that is older than the watermark and is dropped as late.  Rows
-with a null ``submitted_at`` are never late and their state is never evicted.
+De-duplication keys on ``id`` alone and has no watermark: a pair counts whenever it
+first arrives, however late.  Its state, one row per id seen, is kept in RocksDB on the
+executors' disks and in the stream's checkpoint, not in memory.
 
 State and deltas live below ``work_dir``; by default a fresh folder under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -24,18 +22,19 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairscore.functions.text import containment_hits
 from pairscore.operators import models
 from pairscore.operators.features import HIT_SOURCES, relevance_features
-from pairscore.operators.tfidf import TermTables
+from pairscore.operators.tfidf import FittedIdf, TermTables
 from pairscore.plans.inputs import Inputs
 from pairscore.session import checkpoint_root, cut_lineage
 from pairscore.sources.tables import QUERY_PAIRS_SCHEMA
 
-LATE_DELAY = "7 days"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FEED_TABLE = "query_pairs.parquet"
 
 
@@ -43,19 +42,29 @@ def work_folder(spark: SparkSession, name: str, work_dir: str | None = None) ->
     """Where a stream keeps its checkpoint and deltas.
 
     An explicit ``work_dir`` is used as is (so a restarted job resumes); otherwise a
-    fresh folder below the session's shared checkpoint folder, or below the SQL
-    warehouse when the session names none.
+    fresh folder below the session's shared checkpoint folder, which must be set.
     """
     if work_dir:
         return work_dir
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    root = checkpoint_root(spark)
+    if root is None:
+        raise ValueError("set spark.checkpoint.dir to a shared folder, or give a work_dir")
     return os.path.join(root, "pairscore-streams", f"{name}-{uuid.uuid4().hex}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and the file system it is in."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
@@ -74,24 +83,22 @@ def feed(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFr
 
 
 def distinct_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed with re-delivered copies dropped (stateful, watermarked)."""
-    return (
-        feed(spark, data_dir)
-        .withWatermark("submitted_at", LATE_DELAY)
-        .dropDuplicates(["id", "submitted_at"])
-    )
+    """The feed with re-delivered copies dropped, whenever they arrive."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    return feed(spark, data_dir).dropDuplicates(["id"])
 
 
-def run_with_deltas(stream: DataFrame, work: str, delta_of) -> str:
+def run_with_deltas(stream: DataFrame, work: str, delta_of, after=lambda: None) -> str:
     """Run ``stream`` to completion; each micro-batch writes ``delta_of(batch)``.
 
     Returns the deltas folder.  ``delta_of`` maps a micro-batch DataFrame to the
-    DataFrame to store for it.
+    DataFrame to store for it; ``after`` is called when that is written.
     """
     deltas = os.path.join(work, "deltas")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         delta_of(batch).write.mode("overwrite").parquet(os.path.join(deltas, f"batch={batch_id}"))
+        after()
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -188,18 +195,39 @@ def stream_document_frequencies(spark: SparkSession, data_dir: str,
     inputs = Inputs(spark, data_dir)
     products = cut_lineage(inputs.products())
 
-    def delta(batch: DataFrame) -> DataFrame:
+    totals = os.path.join(work, "totals")
+    schema = "field string, bucket int, doc_freq bigint"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        """Add the batch to the totals before it; a repeated attempt starts from the same ones."""
         tables = TermTables(batch.select("id", "product_uid", "product_title", "search_term"),
                             products)
-        pair_side = tables.pair_counts.groupBy("field", "bucket").agg(
-            F.count(F.lit(1)).alias("doc_freq"))
-        product_side = tables.product_counts.groupBy("field", "bucket").agg(
-            F.sum("n_pairs").alias("doc_freq"))
-        return pair_side.unionByName(product_side)
+        counts = tables.pair_counts.groupBy("field", "bucket").agg(
+            F.count(F.lit(1)).alias("doc_freq")).unionByName(
+            tables.product_counts.groupBy("field", "bucket").agg(F.sum("n_pairs").alias("doc_freq")))
+        if batch_id:
+            counts = counts.unionByName(
+                spark.read.schema(schema).parquet(os.path.join(totals, str(batch_id - 1))))
+        counts.groupBy("field", "bucket").agg(F.sum("doc_freq").alias("doc_freq")).write.mode(
+            "overwrite").parquet(os.path.join(totals, str(batch_id)))
+        tables.release()
+
+    query = (distinct_feed(spark, data_dir).writeStream.foreachBatch(upsert)
+             .option("checkpointLocation", os.path.join(work, "checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    last = _last_batch(spark, totals)
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(totals, str(last)))
+
 
-    deltas = read_deltas(spark, run_with_deltas(distinct_feed(spark, data_dir), work, delta),
-                         "field string, bucket int, doc_freq bigint")
-    return deltas.groupBy("field", "bucket").agg(F.sum("doc_freq").alias("doc_freq"))
+def _last_batch(spark: SparkSession, folder: str) -> int | None:
+    """The largest number that names a folder inside ``folder``."""
+    if not _is_folder(spark, folder):
+        return None
+    path, fs = _file_system(spark, folder)
+    return max((int(f.getPath().getName()) for f in fs.listStatus(path)), default=None)
 
 
 def stream_score_query_pairs(spark: SparkSession, data_dir: str,
@@ -212,21 +240,39 @@ def stream_score_query_pairs(spark: SparkSession, data_dir: str,
     work = work_folder(spark, "score", work_dir)
     inputs = Inputs(spark, data_dir)
     products = cut_lineage(inputs.products())
-    judged = TermTables(inputs.judged(), products)
-    training = cut_lineage(relevance_features(judged, keep=("relevance",)))
-    model = models.fit(models.gradient_boosted_trees(), training)
-    fitted = judged.own_idf
-    fitted = type(fitted)(cut_lineage(fitted.table), fitted.n)
+    model, fitted = _scoring_model(inputs, products, work)
+    open_tables: list[TermTables] = []
 
     def delta(batch: DataFrame) -> DataFrame:
         pairs = batch.select("id", "product_uid", "product_title", "search_term")
-        features = relevance_features(TermTables(pairs, products, fitted))
-        return models.predict(model, features)
+        open_tables.append(TermTables(pairs, products, fitted))
+        return models.predict(model, relevance_features(open_tables[-1]))
 
-    deltas = run_with_deltas(distinct_feed(spark, data_dir), work, delta)
+    deltas = run_with_deltas(distinct_feed(spark, data_dir), work, delta,
+                             after=lambda: open_tables.pop().release())
     return read_deltas(spark, deltas, "id bigint, prediction double")
 
 
+def _scoring_model(inputs: Inputs, products: DataFrame,
+                   work: str) -> tuple[GBTRegressionModel, FittedIdf]:
+    """The model and IDF weights of a scoring stream, trained at its first start.
+
+    They are saved in the stream's folder, the size of the judged table last, and a
+    restarted stream goes on with them.
+    """
+    spark = inputs.spark
+    saved, table, size = (os.path.join(work, name) for name in ("model", "idf", "idf-pairs"))
+    if not _exists(spark, os.path.join(size, "_SUCCESS")):
+        judged = TermTables(inputs.judged(), products)
+        training = cut_lineage(relevance_features(judged, keep=("relevance",)))
+        models.fit(models.gradient_boosted_trees(), training).write().overwrite().save(saved)
+        judged.own_idf.table.write.mode("overwrite").parquet(table)
+        judged.pairs.agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(size)
+        judged.release()
+    pairs = spark.read.parquet(size).first()["n"]
+    return GBTRegressionModel.load(saved), FittedIdf(spark.read.parquet(table), F.lit(pairs))
+
+
 HOURLY_VOLUME_SQL = """
 SELECT CAST(date_trunc('hour', submitted_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour_start,
        count(DISTINCT id) AS pairs, count(DISTINCT product_uid) AS products

@@ -91,3 +91,43 @@ def test_multi_batch_document_frequencies_equal_batch(spark, split_feed):
     batch = feature_jobs.query_tables(spark, split_feed).own_idf.table.select(
         "field", "bucket", "doc_freq")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def _feed_in_files(spark, source, order):
+    """The tables of ``source`` with the query feed in four files that arrive by ``order``."""
+    folder = tempfile.mkdtemp(prefix="late-feed-")
+    feed_folder = os.path.join(folder, "query_pairs.parquet")
+    spark.read.parquet(os.path.join(source, "query_pairs.parquet")).repartitionByRange(
+        4, order).write.parquet(feed_folder)
+    for position, name in enumerate(sorted(n for n in os.listdir(feed_folder) if n.startswith("part-"))):
+        os.utime(os.path.join(feed_folder, name), (1_700_000_000 + 60 * position,) * 2)
+    return folder
+
+
+def test_pairs_that_arrive_months_late_are_kept(spark, sf001, odd_dir):
+    for source in (sf001, odd_dir):
+        folder = _feed_in_files(spark, source, F.desc("submitted_at"))
+        streamed = feeds.stream_dedup_query_pairs(spark, folder)
+        ids = spark.read.parquet(os.path.join(source, "query_pairs.parquet")).select("id").distinct()
+        assert streamed.count() == ids.count() == streamed.join(ids, "id").count()
+
+
+def test_stop_during_a_batch_loses_and_repeats_nothing(spark, split_feed, monkeypatch):
+    """The second batch fails after it was counted; the restarted stream ends like the batch job."""
+    work = tempfile.mkdtemp(prefix="stopped-")
+    release, calls = feeds.TermTables.release, []
+
+    def stop_once(tables):
+        release(tables)
+        calls.append(tables)
+        if len(calls) == 2:
+            raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(feeds.TermTables, "release", stop_once)
+    with pytest.raises(Exception, match="stopped by the test"):
+        feeds.stream_document_frequencies(spark, split_feed, work_dir=work)
+    streamed = feeds.stream_document_frequencies(spark, split_feed, work_dir=work)
+    batch = feature_jobs.query_tables(spark, split_feed).own_idf.table.select(
+        "field", "bucket", "doc_freq")
+    assert len(calls) > 4
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
