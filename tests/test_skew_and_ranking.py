@@ -56,3 +56,14 @@ def test_ndcg_matches_brute_force(spark):
     assert got["a"][0] == 3 and abs(got["a"][1] - expected) < 1e-12
     assert got["b"] == (2, None)
     assert "c" not in got
+
+
+def test_ranks_with_a_column_that_the_ranking_does_not_need(spark):
+    """Every row comes back: both uses of the pieces see the same boundaries."""
+    rows = spark.range(400_000).select(
+        "id", (F.xxhash64("id") % 300).alias("g"), F.rand(1).alias("s"), F.rand(2).alias("other"))
+    window = Window.partitionBy("g").orderBy("s", "id")
+    want = rows.withColumn("want", F.row_number().over(window)).select("id", "want")
+    ranked = rank_within_groups(rows, "g", [F.col("s"), F.col("id")], partitions=16)
+    joined = ranked.join(want, "id")
+    assert joined.count() == 400_000 and joined.where("rank <> want").count() == 0
