@@ -6,11 +6,9 @@ model and a handful of metrics reach the driver.
 
 Repeatability: the train/validation split and the cross-validation folds are a
 function of the pair id and the seed only, and the training rows are
-hash-partitioned by id and sorted inside the partitions before a fit.  The
-number of partitions follows from the number of training rows alone (one per
-``ROWS_PER_FIT_PARTITION``), so tree sampling sees the same rows in the same
-order however the input was partitioned, and large training sets still spread
-over the cluster.
+hash-partitioned by id into a fixed number of partitions and sorted inside them
+before a fit, so tree sampling sees the same rows in the same order however the
+input was partitioned.
 """
 
 from __future__ import annotations
@@ -33,21 +31,16 @@ from pairscore import SEED
 from pairscore.operators.features import FEATURE_COLUMNS
 from pairscore.session import cut_lineage
 
-# The split hash: the id folded into a prime-sized ring and multiplied by an
-# integer near the golden ratio of that ring, so consecutive ids spread evenly
-# over [0, 1).  Integer arithmetic keeps it exact in any SQL engine.
-SPLIT_MODULUS = 1000003
-SPLIT_MULTIPLIER = 618034
 TRAIN_FRACTION = 0.7
-ROWS_PER_FIT_PARTITION = 500_000
+#: Partitions of a training set.  Tree sampling depends on it, so it is the same at every size;
+#: pass more for a training set that 16 tasks cannot hold.
+FIT_PARTITIONS = 16
 
 
 def unit_hash(id_col: Column | str, seed: int = SEED) -> Column:
     """A number in [0, 1) that depends only on the id and the seed."""
-    key = F.col(id_col) if isinstance(id_col, str) else id_col
-    folded = F.pmod(key, F.lit(SPLIT_MODULUS))
-    mixed = F.pmod(folded * F.lit(SPLIT_MULTIPLIER) + F.lit(seed), F.lit(SPLIT_MODULUS))
-    return mixed.cast("double") / F.lit(float(SPLIT_MODULUS))
+    mixed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11)  # 53 bits, exact as a double
+    return mixed.cast("double") / F.lit(float(1 << 53))
 
 
 def split_part(id_col: Column | str = "id", seed: int = SEED,
@@ -62,15 +55,8 @@ def fold_of(id_col: Column | str = "id", folds: int = 3, seed: int = SEED) -> Co
     return F.floor(unit_hash(id_col, seed) * F.lit(folds)).cast("int")
 
 
-def fit_partitions(features: DataFrame) -> int:
-    """Partitions for a training set: one per ``ROWS_PER_FIT_PARTITION`` rows."""
-    rows = features.count()
-    return max(1, -(-rows // ROWS_PER_FIT_PARTITION))
-
-
-def training_frame(features: DataFrame, partitions: int | None = None) -> DataFrame:
+def training_frame(features: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
     """``id, label, features`` (a vector), laid out the same way for any input order."""
-    partitions = partitions or fit_partitions(features)
     return (
         features.select("id", F.col("relevance").alias("label"),
                         array_to_vector("features").alias("features"))
@@ -84,10 +70,14 @@ def scoring_frame(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return features.select("id", *keep, array_to_vector("features").alias("features"))
 
 
-def linear_regression():
-    """Least squares with intercept, no penalty, at most 10 iterations."""
-    return LinearRegression(maxIter=10, regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                            standardization=True, solver="auto")
+def linear_regression(iterations: int = 10, tolerance: float = 1e-6):
+    """Least squares with intercept and no penalty.
+
+    Features that depend on each other, such as a constant one, are fitted step by
+    step; ``iterations`` and ``tolerance`` then say how close to the minimum.
+    """
+    return LinearRegression(maxIter=iterations, tol=tolerance, regParam=0.0, elasticNetParam=0.0,
+                            fitIntercept=True, standardization=True, solver="auto")
 
 
 def decision_tree():
@@ -155,13 +145,19 @@ def whole_grade(relevance: Column | str) -> Column:
 def naive_bayes_validation(features: DataFrame) -> DataFrame:
     """Multinomial naive Bayes on whole grades; predictions mapped back to grades 1..3.
 
-    Class index ``k`` stands for grade ``k + 1``.  Features are non-negative.
+    Classes are numbered over the grades that occur in training, in order.  Features
+    are non-negative.
     """
     train, validation = split(features)
-    labelled = training_frame(train).withColumn("label", whole_grade("label") - F.lit(1.0))
+    grade = whole_grade("relevance")
+    grades = sorted(r[0] for r in train.select(grade).distinct().collect())  # three at most
+    known = F.array(*map(F.lit, grades))
+    labelled = training_frame(train).withColumn(
+        "label", (F.array_position(known, whole_grade("label")) - 1).cast("double"))
     model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(labelled)
     scored = model.transform(scoring_frame(validation, keep=("relevance",)))
-    return scored.select("id", "relevance", (F.col("prediction") + F.lit(1.0)).alias("prediction"))
+    return scored.select("id", "relevance", F.element_at(
+        known, (F.col("prediction") + 1).cast("int")).alias("prediction"))
 
 
 # ---- reports ---------------------------------------------------------------------------
@@ -195,7 +191,7 @@ def compare_models(features: DataFrame) -> DataFrame:
 
 def linear_coefficients(features: DataFrame) -> DataFrame:
     """``term, coefficient``: least squares with intercept over all rows."""
-    model = fit(linear_regression(), features)
+    model = fit(linear_regression(1000, 1e-12), features)
     rows = [("intercept", float(model.intercept))] + [
         (name, float(value)) for name, value in zip(FEATURE_COLUMNS, model.coefficients.toArray())]
     return features.sparkSession.createDataFrame(rows, "term string, coefficient double")
@@ -226,13 +222,3 @@ def cross_validate(features: DataFrame, estimator_factory=gradient_boosted_trees
     results.append(("mean", total, mean))
     return features.sparkSession.createDataFrame(results, "fold string, rows bigint, rmse double")
 
-
-TRAIN_VALIDATION_SPLIT_SQL = f"""
-SELECT DISTINCT id,
-       CASE WHEN (((id % {SPLIT_MODULUS} + {SPLIT_MODULUS}) % {SPLIT_MODULUS}) * {SPLIT_MULTIPLIER}
-                  + {SEED}) % {SPLIT_MODULUS} < {TRAIN_FRACTION} * {SPLIT_MODULUS}
-            THEN 'train' ELSE 'validation' END AS part
-FROM judged_pairs
-WHERE regexp_full_match(trim(relevance, E' \\t\\n\\r\\f\\x0B'),
-                        '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
-"""

@@ -61,7 +61,7 @@ def linear_regression_coefficients(spark: SparkSession, data_dir: str) -> DataFr
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE and time of the four regressors on one 70/30 split."""
-    return models.compare_models(judged_features(spark, data_dir))
+    return models.compare_models(feature_jobs.relevance_features(spark, data_dir))
 
 
 def boosted_tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def boosted_tree_feature_importance(spark: SparkSession, data_dir: str) -> DataF
 
 def cross_validate_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validated RMSE of the boosted trees."""
-    return models.cross_validate(judged_features(spark, data_dir))
+    return models.cross_validate(feature_jobs.relevance_features(spark, data_dir))
 
 
 def ranking_quality_by_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,36 @@ def test_cross_validation_rows_add_up(spark, features):
         baseline = folded.where(F.col("_fold") == k).agg(
             F.sqrt(F.avg(F.pow(F.col("relevance") - mean, 2)))).first()[0]
         assert rows[str(k)].rmse < baseline
+
+
+@pytest.mark.parametrize("step", [1, 233, 377, 610])
+def test_split_share_holds_for_evenly_spaced_ids(spark, step):
+    n = 5000
+    ids = spark.range(0, n * step, step)
+    share = ids.where(models.split_part("id") == "train").count() / n
+    assert abs(share - 0.7) <= 3 / np.sqrt(n)
+
+
+def _made_up_features(spark, rows):
+    return spark.createDataFrame(rows, "id long, relevance double, features array<double>")
+
+
+def test_naive_bayes_without_the_lowest_grade(spark):
+    """Grades 2 and 3 only: a prediction is one of them."""
+    rows = [(i, 2.0 + i % 2, [5.0 * (i % 2), 5.0 * (1 - i % 2)] + [1.0] * 10) for i in range(200)]
+    scored = models.naive_bayes_validation(_made_up_features(spark, rows)).collect()
+    assert scored and all(r.prediction == r.relevance for r in scored)
+
+
+def test_least_squares_with_a_constant_feature(spark):
+    rng = np.random.default_rng(5)
+    x = rng.random((300, 12))
+    x[:, 3] = 1.0
+    y = x @ rng.random(12) + rng.normal(0, 0.3, 300)
+    rows = [(i, float(y[i]), x[i].tolist()) for i in range(300)]
+    found = {r.term: r.coefficient for r in models.linear_coefficients(
+        _made_up_features(spark, rows)).collect()}
+    ours = found["intercept"] + x @ np.array([found[c] for c in models.FEATURE_COLUMNS])
+    design = np.hstack([np.ones((300, 1)), x])
+    best = design @ np.linalg.lstsq(design, y, rcond=None)[0]
+    assert ((ours - y) ** 2).sum() <= ((best - y) ** 2).sum() * (1 + 1e-6)

@@ -22,7 +22,6 @@ CASES = {
     "description conflicts": (feature_jobs.description_conflicts,
                               products.CONFLICTING_DESCRIPTIONS_SQL),
     "enriched pairs": (feature_jobs.enriched_judged_pairs, enrich.ENRICH_PAIRS_SQL),
-    "split": (model_jobs.train_validation_split, models.TRAIN_VALIDATION_SPLIT_SQL),
     "duplicate ids": (report_jobs.duplicate_pair_ids, quality.DUPLICATE_PAIR_IDS_SQL),
     "missing text": (report_jobs.missing_product_text, quality.MISSING_PRODUCT_TEXT_SQL),
     "orphan attributes": (report_jobs.orphan_attributes, quality.ORPHAN_ATTRIBUTES_SQL),
