@@ -180,8 +180,11 @@ def exact_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products whose description stem sets have Jaccard similarity >= 0.7."""
-    chosen = chosen_description_text(spark, data_dir).where(F.col("text") != "")
+    """Pairs of products whose description stem sets have Jaccard similarity >= 0.9.
+
+    An empty description has one stem, the empty one, so such products are alike.
+    """
+    chosen = chosen_description_text(spark, data_dir)
     texts = chosen.select("product_uid", F.lit("description").alias("field"), "text")
     stem_sets = stemmed_counts(texts, ["product_uid"]).select("product_uid", "stem").distinct()
     return near_duplicate_pairs(stem_sets)

@@ -36,7 +36,7 @@ def test_distinct_search_keys_within_five_percent(spark, sf001):
 
 
 def test_near_duplicates_against_all_pairs(spark, odd_dir):
-    chosen = report_jobs.chosen_description_text(spark, odd_dir).where(F.col("text") != "")
+    chosen = report_jobs.chosen_description_text(spark, odd_dir)  # empty descriptions too
     texts = chosen.select("product_uid", F.lit("description").alias("field"), "text")
     sets = {}
     for row in stemmed_counts(texts, ["product_uid"]).select("product_uid", "stem").collect():
