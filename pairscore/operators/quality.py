@@ -70,7 +70,8 @@ def missing_product_text(judged: DataFrame, queries: DataFrame, attributes: Data
 def orphan_attributes(attributes: DataFrame, judged_raw: DataFrame,
                       query_raw: DataFrame) -> DataFrame:
     """``product_uid, rows`` for attribute products that appear in no pair at all."""
-    shown = judged_raw.select("product_uid").unionByName(query_raw.select("product_uid"))
+    shown = judged_raw.select("product_uid").unionByName(
+        query_raw.select("product_uid")).distinct()
     counts = attributes.groupBy("product_uid").agg(F.count(F.lit(1)).alias("rows"))
     return counts.join(shown, "product_uid", "left_anti")
 

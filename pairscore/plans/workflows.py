@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairscore.operators import models
+from pairscore.operators.features import relevance_features
+from pairscore.operators.tfidf import TermTables
 from pairscore.plans import feature_jobs, model_jobs
+from pairscore.plans.inputs import Inputs
+from pairscore.session import cut_lineage
 from pairscore.sources.sinks import write_predictions
 
 
@@ -23,6 +28,22 @@ def predict_and_write(spark: SparkSession, data_dir: str, output: str,
     return scores
 
 
+def upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier prediction table with a prediction added for every pair it lacks.
+
+    Only pairs without an earlier prediction are scored, with the judged pairs' IDF, so
+    their scores do not depend on which pairs are new.
+    """
+    existing = spark.read.parquet(f"{data_dir}/earlier_predictions.parquet")
+    inputs = Inputs(spark, data_dir)
+    new = inputs.queries().join(existing.select("id"), "id", "left_anti")
+    judged = feature_jobs.judged_tables(spark, data_dir)
+    model = models.fit(models.gradient_boosted_trees(), cut_lineage(
+        relevance_features(judged, keep=("relevance",))))
+    features = relevance_features(TermTables(new, inputs.products(), judged.own_idf))
+    return merge_predictions(existing, models.predict(model, features))
+
+
 def merge_predictions(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     """``id, prediction``: every earlier prediction unchanged, plus fresh ids only.
 
