@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 
 from pairscore.llm.tables import parts_for, read_table, running_start, written
 
-#: Words whose tokens a worker remembers; when full it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words, and pieces of words, whose tokens a worker remembers; when full it starts anew.
+REMEMBERED = 700_000
 #: Python's split() takes these for white space, the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -31,26 +31,46 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 class WordTokens(dict):
     """Token ids of words, as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop white space and never join what it separates: the ids of
-    a text are then those of its words.
+    For tokenizers that lower-case letters, keep a run of them in one piece, drop white
+    space and never join what it separates: the ids of a text are then those of its
+    words, and the ids of a word those of its pieces.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.normalize = self.tokenizer.normalizer.normalize_str
+        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.pieces: dict[str, bytes] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        found = self.pieces.get(piece)
+        if found is None:
+            if len(self.pieces) >= REMEMBERED:
+                self.pieces.clear()
+            ids = [t.id for t in self.tokenizer.model.tokenize(piece)]
+            found = self.pieces[piece] = np.array(ids, "<u4").tobytes()
+        return found
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
-        if len(self) >= REMEMBERED_WORDS:
+        if word.isascii() and word.isalpha():
+            found = self._piece(word.lower())
+        elif any(s in word for s in self.special):
+            found = self._whole(word)
+        else:
+            found = b"".join(self._piece(p) for p, _ in self.split(self.normalize(word)))
+        if len(self) >= REMEMBERED:
             self.clear()
         self[word] = found
         return found
 
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         if any(c in text for c in SEPARATORS):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes()
+            return self._whole(text)
         return b"".join(map(self.__getitem__, text.split()))
 
 
