@@ -27,8 +27,8 @@ def propagate(held: DataFrame, room: DataFrame, passes: int = 8, parts: int = 1)
     """Move linked documents between shards; ``held`` is ``(link, shard, n)``.
 
     In each pass every link key asks to gather its documents in the shard that holds
-    most of them among those with free places; a shard admits the keys that bring
-    most first, up to its free places.  Ends early when nothing moves.
+    most of them among those with free places; a shard admits them in a mixed order up
+    to its free places.  Ends early when nothing moves.
     """
     room = F.broadcast(room)  # one row per shard
     for _ in range(passes):
@@ -36,15 +36,15 @@ def propagate(held: DataFrame, room: DataFrame, passes: int = 8, parts: int = 1)
         free = room.join(F.broadcast(load), "shard", "left").select(
             "shard", (F.col("places") - F.coalesce("load", F.lit(0))).alias("free"))
         seen = held.join(F.broadcast(free), "shard")
-        # The shard with most of the key's documents, if any has room for more.
-        best = F.max(F.when(F.col("free") > 0, F.struct("n", -F.col("shard"), "free"))).over(
+        # The shard with most of the key's documents, if any has room for more.  Equal
+        # numbers are settled by hash, so that keys don't all crowd into the same shards.
+        best = F.max(F.when(F.col("free") > 0, F.struct(
+            "n", F.xxhash64("link", "shard").alias("tie"), "shard", "free"))).over(
             Window.partitionBy("link"))
-        asked = (seen.withColumn("_best", best)
-                 .withColumn("to", -F.col("_best")["col2"]).withColumn("_free", F.col("_best.free"))
-                 .where("to IS NOT NULL AND to <> shard AND (n < _best.n OR (n = _best.n AND to < shard) "
-                        "OR free < 0)")
+        asked = (seen.withColumn("_best", best).withColumn("to", F.col("_best.shard"))
+                 .withColumn("_free", F.col("_best.free"))
+                 .where("to <> shard AND (n <= _best.n OR free < 0)")
                  .select("link", "shard", "n", "to", "_free",
-                         # Large keys first, mixed below the size so that pieces stay even.
                          F.xxhash64("link", "shard").alias("_at")))
         moves = running_start(written(asked, "asked-moves"), ["to"], "_at", "n", "_start",
                               ("link", "shard"), parts)
