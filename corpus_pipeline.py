@@ -37,8 +37,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Where a cut splits a character, the rest of that character goes too.
     """
     cut = repeats.without_repeats(docs)
-    text = F.when(F.col("repeats.n_removed") > 0, repeats.readable("repeats.kept")).otherwise(
-        F.col("text"))
+    lost = "\ufffd"  # stands for bytes that are no whole character
+    left = F.make_valid_utf8(F.col("repeats.kept").cast("string"))
+    left = F.when(F.contains("text", F.lit(lost)), left).otherwise(F.translate(left, lost, ""))
+    text = F.when(F.col("repeats.n_removed") > 0, left).otherwise(F.col("text"))
     cut = cut.withColumn("text", text).where(
         (F.col("repeats.n_removed") == 0) | (F.trim("text", F.lit(SPACES)) != ""))
     return _measured(cut.select(*docs.columns))

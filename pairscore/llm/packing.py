@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from pairscore.llm.tables import parts_for, read_table, running_start, written
 
 #: Words, and pieces of words, whose tokens a worker remembers; when full it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 #: Python's split() takes these for white space, the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 

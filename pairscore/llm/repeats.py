@@ -25,6 +25,8 @@ GRAM = 32
 #: Bytes hashed at a time; places within them take the low bits of an ordering key.
 PLACE_BITS = 20
 CHUNK = 1 << (PLACE_BITS - 1)
+#: Texts whose suffixes are held in memory at a time.
+ROWS = 2_500
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -162,7 +164,7 @@ class SuffixIndex:
 
 def _suffix_rows(docs: DataFrame) -> DataFrame:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, len(b), ROWS)):
             row, gram, filed, low, high = sampled_suffixes(*text_bytes(batch.column(1)))
             doc_id = batch.column(0).to_numpy()[row]
             # What repeats within the batch is settled here and filed apart, so that many
@@ -355,9 +357,3 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
         F.sha2("repeats.kept", 256).alias("kept_sha256"))
 
-
-@F.arrow_udf(T.StringType())
-def readable(data: pa.Array) -> pa.Array:
-    """UTF-8 bytes as text, without characters of which only a part is there."""
-    return pa.array([b.as_py().decode("utf-8", "ignore") if b.is_valid else None for b in data],
-                    pa.string())
