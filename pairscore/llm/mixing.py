@@ -81,7 +81,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
-                most: float = 2.0, block_words: int = 32, shard_words: int = 4_000_000,
+                most: float = 2.0, block_words: int = 32, shard_words: int = 1_000_000,
                 seed: int = 42, whole_rows: bool = False) -> DataFrame:
     """How many words of each document the mix takes.
 
