@@ -54,6 +54,15 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
+def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``csv`` if the folder holds only a CSV copy of the table, else ``parquet``."""
+    def there(fmt: str) -> bool:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name, fmt))
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    return "csv" if not there("parquet") and there("csv") else "parquet"
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """Read one input table with its explicit schema, binding columns by name."""
@@ -61,7 +70,10 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        opts = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+        # An empty field is null and a quoted empty one is empty text, which Spark tells
+        # apart only if null has a mark of its own.
+        opts = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST",
+                "nullValue": "\u0000", "emptyValue": ""}
         opts.update(options or {})
         # CSV headers are bound by name: read as strings, then select and cast by name.
         raw = spark.read.options(**opts).csv(path)

@@ -48,3 +48,18 @@ def test_predict_and_write(spark, sf0001):
     queries = spark.read.parquet(os.path.join(sf0001, "query_pairs.parquet")).select("id").distinct()
     assert predicted.count() == predicted.select("id").distinct().count() == queries.count()
     assert spark.read.parquet(quarantine).columns == ["id", "raw_relevance", "reason"]
+
+
+def test_jobs_read_csv_copies_of_the_tables(spark, sf0001):
+    """The features, from which everything else follows, are the same from either format."""
+    from pairscore.plans import feature_jobs
+
+    folder = tempfile.mkdtemp(prefix="csv-tables-")
+    for table in ("judged_pairs", "query_pairs", "product_attributes", "product_descriptions"):
+        spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")).write.options(
+            header="true", escape='"', ignoreLeadingWhiteSpace="false",
+            ignoreTrailingWhiteSpace="false",
+            timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(os.path.join(folder, f"{table}.csv"))
+    for job in (feature_jobs.relevance_features, feature_jobs.query_pair_features):
+        a, b = job(spark, sf0001), job(spark, folder)
+        assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
