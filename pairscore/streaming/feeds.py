@@ -26,16 +26,16 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pairscore.functions.grades import grade_problem, parse_grade
 from pairscore.functions.text import containment_hits
 from pairscore.operators import models
 from pairscore.operators.features import HIT_SOURCES, relevance_features
 from pairscore.operators.tfidf import FittedIdf, TermTables
 from pairscore.plans.inputs import Inputs
 from pairscore.session import checkpoint_root, cut_lineage
-from pairscore.sources.tables import QUERY_PAIRS_SCHEMA
+from pairscore.sources.tables import QUERY_PAIRS_SCHEMA, SCHEMAS, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-FEED_TABLE = "query_pairs.parquet"
 
 
 def work_folder(spark: SparkSession, name: str, work_dir: str | None = None) -> str:
@@ -68,24 +68,24 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def feed(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The query feed as a stream, ``files_per_batch`` files per micro-batch, in file order.
+def feed(spark: SparkSession, data_dir: str, files_per_batch: int = 1,
+         table: str = "query_pairs") -> DataFrame:
+    """A pairs table as a stream, ``files_per_batch`` files per micro-batch, in file order.
 
-    ``<data_dir>/query_pairs.parquet`` is either a folder that arrival files land
-    in, or a single file (the whole feed arriving at once).
+    ``<data_dir>/<table>.parquet`` is either a folder that arrival files land in, or a
+    single file (the whole feed arriving at once).
     """
-    reader = (spark.readStream.schema(QUERY_PAIRS_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch))
-    table = os.path.join(data_dir, FEED_TABLE)
-    if _is_folder(spark, table):
-        return reader.parquet(table)
-    return reader.option("pathGlobFilter", FEED_TABLE).parquet(data_dir)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(data_dir, table)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
-def distinct_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_feed(spark: SparkSession, data_dir: str, table: str = "query_pairs") -> DataFrame:
     """The feed with re-delivered copies dropped, whenever they arrive."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    return feed(spark, data_dir).dropDuplicates(["id"])
+    return feed(spark, data_dir, table=table).dropDuplicates(["id"])
 
 
 def run_with_deltas(stream: DataFrame, work: str, delta_of, after=lambda: None) -> str:
@@ -273,6 +273,39 @@ def _scoring_model(inputs: Inputs, products: DataFrame,
     return GBTRegressionModel.load(saved), FittedIdf(spark.read.parquet(table), F.lit(pairs))
 
 
+def stream_label_quarantine(spark: SparkSession, data_dir: str,
+                            work_dir: str | None = None) -> DataFrame:
+    """Grades checked as judged pairs arrive: ``id, product_uid, raw_relevance, relevance, status``.
+
+    ``status`` is ``usable`` or the reason why the grade can't be read.  Usable pairs are
+    added to the ``training`` table in the work folder and the others, with raw value and
+    reason, to ``quarantine``; a repeated attempt of a batch replaces its own part of both.
+    """
+    work = work_folder(spark, "labels", work_dir)
+
+    def checked(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("raw_relevance", F.col("relevance")).withColumn(
+            "status", F.coalesce(grade_problem("relevance"), F.lit("usable"))).withColumn(
+            "relevance", parse_grade("relevance"))
+
+    def file_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = checked(batch)
+        usable = F.col("status") == "usable"
+        for table, part in (("training", rows.where(usable)), (
+                "quarantine", rows.where(~usable).withColumn("reason", F.col("status")))):
+            part.write.mode("overwrite").parquet(os.path.join(work, table, f"batch={batch_id}"))
+
+    query = (distinct_feed(spark, data_dir, "judged_pairs").writeStream.foreachBatch(file_batch)
+             .option("checkpointLocation", os.path.join(work, "checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    columns = ["id", "product_uid", "raw_relevance", "relevance", "status"]
+    schema = "id bigint, product_uid bigint, raw_relevance string, relevance double, status string"
+    parts = [read_deltas(spark, os.path.join(work, table), schema).select(*columns)
+             for table in ("training", "quarantine")]
+    return parts[0].unionByName(parts[1])
+
+
 HOURLY_VOLUME_SQL = """
 SELECT CAST(date_trunc('hour', submitted_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour_start,
        count(DISTINCT id) AS pairs, count(DISTINCT product_uid) AS products

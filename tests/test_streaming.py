@@ -131,3 +131,13 @@ def test_stop_during_a_batch_loses_and_repeats_nothing(spark, split_feed, monkey
         "field", "bucket", "doc_freq")
     assert len(calls) > 4
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_streamed_labels_equal_the_batch_jobs(spark, odd_dir):
+    rows = feeds.stream_label_quarantine(spark, odd_dir)
+    usable = feature_jobs.load_judged_pairs(spark, odd_dir).select("id", "relevance")
+    unusable = feature_jobs.quarantined_labels(spark, odd_dir).withColumnRenamed("reason", "status")
+    good = rows.where("status = 'usable'").select("id", "relevance")
+    poor = rows.where("status <> 'usable'").select("id", "raw_relevance", "status")
+    assert good.count() == usable.count() and good.exceptAll(usable).count() == 0
+    assert poor.count() == unusable.count() > 0 and poor.exceptAll(unusable).count() == 0
