@@ -180,7 +180,7 @@ def exact_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products whose description stem sets have Jaccard similarity >= 0.9.
+    """Pairs of products whose description stem sets have Jaccard similarity >= 0.7.
 
     An empty description has one stem, the empty one, so such products are alike.
     """
