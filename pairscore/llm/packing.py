@@ -9,13 +9,16 @@ they fit best.  The plan says where the pieces of each length go, by their numbe
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +29,8 @@ from pairscore.llm.tables import parts_for, read_table, running_start, written
 REMEMBERED = 500_000
 #: Python's split() takes these for white space, the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Characters that normalizing does no more than lower-case: printable ASCII and Latin letters.
+PLAIN = [chr(c) for c in (*range(0x21, 0x7F), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))]
 
 
 class WordTokens(dict):
@@ -33,7 +38,8 @@ class WordTokens(dict):
 
     For tokenizers that lower-case letters, keep a run of them in one piece, drop white
     space and never join what it separates: the ids of a text are then those of its
-    words, and the ids of a word those of its pieces.
+    words, and the ids of a word those of its pieces.  A word of plain characters is
+    cut by the tokenizer's own pattern without calling the tokenizer, which is dearer.
     """
 
     def __init__(self, tokenizer: str):
@@ -41,8 +47,14 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.normalize = self.tokenizer.normalizer.normalize_str
-        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(map(regex.escape, special)) or "(?!)").search
         self.pieces: dict[str, bytes] = {}
+        steps = json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"]
+        self.cut = regex.compile(steps[0]["pattern"]["Regex"]).findall
+        self.plain = regex.compile(f"[{regex.escape(''.join(PLAIN))}]+").fullmatch
+        # The model reads bytes written as characters, as the last step writes them.
+        self.as_bytes = str.maketrans({c: "".join(p for p, _ in self.split(c)) for c in PLAIN})
 
     def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
@@ -50,14 +62,19 @@ class WordTokens(dict):
             if len(self.pieces) >= REMEMBERED:
                 self.pieces.clear()
             ids = [t.id for t in self.tokenizer.model.tokenize(piece)]
-            found = self.pieces[piece] = np.array(ids, "<u4").tobytes()
+            found = self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def __missing__(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             found = self._piece(word.lower())
-        elif any(s in word for s in self.special):
+        elif self.special(word):
             found = self._whole(word)
+        elif self.plain(word):
+            pieces = self.cut(word.lower())
+            if not word.isascii():
+                pieces = [p.translate(self.as_bytes) for p in pieces]
+            found = b"".join(map(self._piece, pieces))
         else:
             found = b"".join(self._piece(p) for p, _ in self.split(self.normalize(word)))
         if len(self) >= REMEMBERED:
