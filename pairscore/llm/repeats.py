@@ -143,7 +143,8 @@ class SuffixIndex:
             own = own.unionByName(level.select("*", F.lit(False).alias("again"),
                                                F.lit(False).alias("new")))
         alike = Window.partitionBy("gram")
-        first = F.row_number().over(Window.partitionBy("gram", "filed").orderBy("doc_id", "low"))
+        # Rows of one document that was delivered twice are both first.
+        first = F.rank().over(Window.partitionBy("gram", "filed").orderBy("doc_id", "low"))
         scanned = (own.withColumn("first", (first == 1) & ~F.col("again"))
                    .withColumn("shared", F.min("filed").over(alike) != F.max("filed").over(alike))
                    .withColumn("kinds", F.sum(F.col("first").cast("long")).over(alike)))
@@ -182,10 +183,16 @@ def _suffix_rows(docs: DataFrame) -> DataFrame:
 
 
 def _later_stretches(stretch: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Which stretches, given by hash, occur earlier among the same arrays."""
+    """Which stretches, given by hash, occur at an earlier place among the same arrays.
+
+    A place that is listed twice is not earlier than itself.
+    """
     order = np.lexsort((at, doc, stretch))
+    stretch, doc, at = stretch[order], doc[order], at[order]
+    opens = np.append(True, stretch[1:] != stretch[:-1])[:len(order)]
+    first = np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))
     later = np.zeros(len(order), bool)
-    later[order[1:]] = stretch[order[1:]] == stretch[order[:-1]]
+    later[order] = (doc != doc[first]) | (at != at[first])
     return later
 
 
@@ -206,6 +213,8 @@ def _partial_repeats(docs: DataFrame, open_rows: DataFrame, group_limit: int) ->
                                           batch.column(2).to_pylist(), strict=True):
                 data = text.as_buffer()
                 for row in rows:
+                    if row["high"] + WIDTH > len(data):  # found in another text of the same id
+                        continue
                     part = data.slice(row["low"], row["high"] - row["low"] + WIDTH).to_pybytes()
                     for column, value in zip(out, (row["gram"], doc_id, row["low"], part,
                                                    row["many"]), strict=True):
@@ -341,8 +350,8 @@ def without_repeats(docs: DataFrame, batches: int = 4, group_limit: int = 20_000
     ``n_bytes``, ``n_removed`` and ``n_spans``, the number of separate cuts.  A byte is
     removed if some 100 bytes around it stand earlier in the input.  Null texts are
     empty; texts under 100 bytes are never cut; a row without ``doc_id`` is compared
-    with nothing; rows that share an id count as one document, so a repeated row isn't a
-    repeat of itself; an empty table gives an empty result.
+    with nothing; rows that share an id count as one document and should hold one text, so
+    a repeated row isn't a repeat of itself; an empty table gives an empty result.
     """
     spans = repeated_spans(docs, batches, group_limit).select(
         F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))

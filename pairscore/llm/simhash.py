@@ -125,8 +125,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with only the smallest document id of each near-duplicate group.
 
-    All rows that carry a kept id stay.
+    All rows that carry a kept id stay, and so do rows without an id.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    dropped = groups.groupBy("doc_id").agg(
+        F.max(F.col("doc_id") == F.col("component_id")).alias("kept")).where("NOT kept")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -120,3 +120,24 @@ def test_rows_without_an_id_are_left_alone(spark):
                                  "doc_id long, text string")
     cut = repeats.without_repeats(docs).select("doc_id", "repeats.n_removed").collect()
     assert len(cut) == 3 and all(r.n_removed == 0 for r in cut)
+
+
+@pytest.mark.parametrize("parts", [1, 8])
+def test_a_repeated_row_is_no_repeat_of_itself(spark, parts):
+    rng = random.Random(3)
+    first, second = ("".join(rng.choices("abcdefgh ", k=n)) for n in (400, 300))  # made-up texts
+    rows = [(1, first), (1, first), (2, second), (3, second + first[:150]), (5, "new " + second),
+            (5, "new " + second), (6, first[:120]), (6, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    cut = repeats.without_repeats(docs).where("doc_id < 6").select("doc_id", "repeats.n_removed")
+    assert sorted(map(tuple, cut.collect())) == [(1, 0), (1, 0), (2, 0), (3, 450), (5, 300), (5, 300)]
+
+
+def test_one_document_of_each_group_stays(spark):
+    # Made-up rows: a copy, a repeated row, an id with two texts, and rows without an id.
+    rows = [(1, "a b c d"), (2, "a b c d"), (1, "a b c d"), (3, "a b c d"), (3, "quite another text"),
+            (None, "a b c d"), (None, "no id here"), (4, None), (5, "")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, "a b c d"), (0, "no id here"), (1, "a b c d"), (1, "a b c d"), (3, "a b c d"),
+        (3, "quite another text"), (4, "")]
