@@ -251,10 +251,13 @@ def dense_weights(weights: DataFrame, keys: list[str], num_buckets: int = NUM_BU
     ``num_buckets`` doubles.
     """
     sparse = weights.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("bucket", "weight"))).alias("_m"))
-    return sparse.select(
-        *keys,
-        F.transform(F.sequence(F.lit(0), F.lit(num_buckets - 1)),
-                    lambda b: F.coalesce(F.try_element_at(F.col("_m"), b), F.lit(0.0)))
-        .alias("weights"),
-    )
+        F.array_sort(F.collect_list(F.struct("bucket", "weight"))).alias("_w"))
+
+    def zeros(after: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), (before - after - 1).cast("int"))
+
+    filled = F.transform("_w", lambda w, i: F.concat(
+        zeros(F.coalesce(F.get("_w", i - 1)["bucket"], F.lit(-1)), w["bucket"]),
+        F.array(w["weight"])))
+    tail = zeros(F.element_at("_w", -1)["bucket"], F.lit(num_buckets))
+    return sparse.select(*keys, F.concat(F.flatten(filled), tail).alias("weights"))

@@ -184,5 +184,12 @@ def shared_idf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty feature rows of the usable judged pairs with the smallest ids."""
-    return relevance_features(spark, data_dir).drop("features").orderBy("id").limit(20)
+    """The twenty feature rows of the usable judged pairs with the smallest ids.
+
+    IDF is fitted on all pairs; only the twenty are featurised.
+    """
+    inputs = Inputs(spark, data_dir)
+    judged, products = inputs.judged(), inputs.products()
+    fitted = TermTables(judged, products).own_idf
+    first = TermTables(judged.orderBy("id").limit(20), products, fitted)
+    return feats.relevance_features(first, keep=("relevance",)).drop("features").orderBy("id")

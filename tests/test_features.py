@@ -68,6 +68,13 @@ def test_dense_export_width(spark, golden_tables):
     assert all(len(r.weights) == NUM_BUCKETS for r in dense)
 
 
+def test_dense_export_puts_each_weight_in_its_bucket(spark):
+    rows = [("a", 0, 1.5), ("a", 3, 2.5), ("b", 4, 0.5), ("c", 2, 1.0), ("c", 1, 3.0)]
+    sparse = spark.createDataFrame(rows, "id string, bucket int, weight double")
+    assert {r.id: r.weights for r in dense_weights(sparse, ["id"], 5).collect()} == {
+        "a": [1.5, 0, 0, 2.5, 0], "b": [0, 0, 0, 0, 0.5], "c": [0, 3.0, 1.0, 0, 0]}
+
+
 @pytest.fixture(scope="module")
 def real_features(spark, sf001):
     return feature_jobs.relevance_features(spark, sf001).cache()
@@ -78,6 +85,13 @@ def test_one_row_per_usable_pair(spark, sf001, real_features):
     assert real_features.count() == usable.count() == real_features.select("id").distinct().count()
 
 
+def test_preview_is_the_start_of_the_feature_table(spark, sf001, real_features):
+    preview = feature_jobs.preview_features(spark, sf001)
+    want = real_features.drop("features").orderBy("id").limit(20)
+    assert preview.columns == want.columns
+    assert [tuple(r) for r in preview.collect()] == [tuple(r) for r in want.collect()]
+
+
 def test_feature_laws(real_features):
     sims = [c for c in FEATURE_COLUMNS if not c.endswith("_hits")]
     bad = real_features.where(
