@@ -1,65 +1,95 @@
-"""Balanced shards that keep linked documents together, by label propagation.
+"""Balanced shards that keep linked documents together.
 
-Documents with the same link key are neighbours.  Each pass moves linked documents
-towards the shard where most of their neighbours are, as far as that shard has room.
-Documents of one key are alike to the method, so a pass works on the number of
-documents per key and shard, not on documents: a key with most of the rows is no
-more than one row per shard.  Documents without links then fill the free places.
+Documents with the same link key form a group.  Every group that fits in a shard starts
+there whole; groups beyond a shard's places move on, still whole, to shards with room.
+Only a group that fits nowhere is cut.  Documents of one key are alike to the method, so
+it works on the number of documents per key, not on documents.  Documents without links
+then fill the free places.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pairscore.llm.tables import parts_for, read_table, running_start, written
 
+#: Groups over one part in so many of a shard are placed one by one.
+FINE = 20
+
+
+def fit_groups(sizes: list[int], places: list[int], free: list[int]) -> list[dict[str, int]]:
+    """Runs of places for groups, given their sizes in falling order; lowers ``free``.
+
+    A group goes to the fullest shard that holds it whole.  One that fits in none fills
+    the emptiest shards, so that it is cut into few runs.
+    """
+    runs = []
+    for group, size in enumerate(sizes, 1):
+        first = 0
+        while first < size:
+            fits = [s for s, n in enumerate(free) if n >= size - first]
+            shard = (min if fits else max)(fits or range(len(free)), key=free.__getitem__)
+            n = min(size - first, free[shard])
+            runs.append({"_group": group, "_first": first, "_run": n, "shard": shard,
+                         "_slot": places[shard] - free[shard]})
+            free[shard] -= n
+            first += n
+    return runs
+
+
+def _longs(values: list[int]) -> Column:
+    return F.array(*[F.lit(v) for v in values]).cast("array<long>")
+
 
-def _room(spark: SparkSession, rows: int, shards: int) -> DataFrame:
-    """``(shard, places)``: places of each shard, at most one apart."""
-    return spark.range(shards).select(
-        F.col("id").cast("int").alias("shard"),
-        (F.lit(rows // shards) + (F.col("id") < rows % shards).cast("long")).alias("places"))
+def _shard_at(place: str, free: list[int]) -> Column:
+    """The shard of a place, counted over the free places of all shards."""
+    return F.size(F.filter(_longs(list(accumulate(free))), lambda end: end <= F.col(place)))
 
 
-def propagate(held: DataFrame, room: DataFrame, passes: int = 8, parts: int = 1) -> DataFrame:
-    """Move linked documents between shards; ``held`` is ``(link, shard, n)``.
+def place_groups(groups: DataFrame, places: list[int], free: list[int], parts: int = 1) -> DataFrame:
+    """Runs of places ``(link, _first, n, shard, _slot)`` for groups ``(link, n)``; lowers ``free``.
 
-    In each pass every link key asks to gather its documents in the shard that holds
-    most of them among those with free places; a shard admits them in a mixed order up
-    to its free places.  Ends early when nothing moves.
+    Large groups come first, one by one.  The others ask for a shard by the hash of their
+    key; those beyond its free places ask again elsewhere until few are left, which are
+    then placed one by one too.
     """
-    room = F.broadcast(room)  # one row per shard
-    for _ in range(passes):
-        load = held.groupBy("shard").agg(F.sum("n").alias("load"))
-        free = room.join(F.broadcast(load), "shard", "left").select(
-            "shard", (F.col("places") - F.coalesce("load", F.lit(0))).alias("free"))
-        seen = held.join(F.broadcast(free), "shard")
-        # The shard with most of the key's documents, if any has room for more.  Equal
-        # numbers are settled by hash, so that keys don't all crowd into the same shards.
-        best = F.max(F.when(F.col("free") > 0, F.struct(
-            "n", F.xxhash64("link", "shard").alias("tie"), "shard", "free"))).over(
-            Window.partitionBy("link"))
-        asked = (seen.withColumn("_best", best).withColumn("to", F.col("_best.shard"))
-                 .withColumn("_free", F.col("_best.free"))
-                 .where("to <> shard AND (n <= _best.n OR free < 0)")
-                 .select("link", "shard", "n", "to", "_free",
-                         F.xxhash64("link", "shard").alias("_at")))
-        moves = running_start(written(asked, "asked-moves"), ["to"], "_at", "n", "_start",
-                              ("link", "shard"), parts)
-        moves = written(moves.withColumn("moved", F.least("n", F.col("_free") - F.col("_start")))
-                        .where("moved > 0").select("link", "shard", "to", "moved"), "moves")
-        if moves.isEmpty():
-            break
-        held = written(
-            held.unionByName(moves.select("link", "shard", (-F.col("moved")).alias("n")))
-            .unionByName(moves.select("link", F.col("to").alias("shard"), F.col("moved").alias("n")))
-            .groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "held-places")
-    return held
-
-
-def shard_documents(docs: DataFrame, link: str, shards: int = 24, passes: int = 8,
+    few = FINE * len(places)
+    large = max(sum(places) // few, 1)
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        order = Window.orderBy(F.desc("n"), "link")  # at most ``few`` rows
+        rows = written(rows.select("link", "n", F.row_number().over(order).alias("_group")), "large-groups")
+        sizes = sorted((r.n for r in rows.select("n").collect()), reverse=True)
+        runs = F.from_json(F.lit(json.dumps(fit_groups(sizes, places, free))), (
+            "array<struct<_group: int, _first: long, _run: long, shard: int, _slot: long>>"))
+        return rows.join(F.broadcast(rows.sparkSession.range(1).select(F.inline(runs))), "_group").select(
+            "link", "_first", F.col("_run").alias("n"), "shard", "_slot")
+
+    runs = one_by_one(groups.where(F.col("n") > large))
+    waiting, turn = groups.where(F.col("n") <= large), 0
+    while waiting.count() > few:
+        asked = (waiting.select("link", "n", F.xxhash64(F.lit(turn), "link").alias("_at"))
+                 .withColumn("_place", F.pmod("_at", F.lit(sum(free))))
+                 .withColumn("shard", _shard_at("_place", free)).drop("_place"))
+        asked = written(running_start(written(asked, "asked-places"), ["shard"], "_at", "n", "_start",
+                                      ("link",), parts), "groups-in-shards")
+        fits = F.col("_start") + F.col("n") <= F.get(_longs(free), F.col("shard"))
+        taken = _longs([p - f for p, f in zip(places, free, strict=True)])
+        runs = runs.unionByName(asked.where(fits).select(
+            "link", F.lit(0).cast("long").alias("_first"), "n", "shard",
+            (F.get(taken, F.col("shard")) + F.col("_start")).alias("_slot")))
+        waiting, turn = asked.where(~fits), turn + 1
+        for row in asked.where(fits).groupBy("shard").agg(F.sum("n").alias("n")).collect():
+            free[row.shard] -= row.n
+    return runs.unionByName(one_by_one(waiting))
+
+
+def shard_documents(docs: DataFrame, link: str, shards: int = 24,
                     rows_per_task: int = 100_000, seed: int = 42) -> DataFrame:
     """Give every row of ``docs`` a shard and a place in it.
 
@@ -73,54 +103,35 @@ def shard_documents(docs: DataFrame, link: str, shards: int = 24, passes: int =
     docs = docs.drop("shard", "slot")
     rows = docs.count()
     parts = parts_for(rows, rows_per_task)
-    room = _room(docs.sparkSession, rows, shards)
+    places = [rows // shards + (shard < rows % shards) for shard in range(shards)]
+    free = list(places)
     docs = docs.withColumn("_at", F.xxhash64(F.lit(seed), "doc_id", link))
-    sizes = docs.groupBy(link).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(link)
-    start = F.pmod(F.xxhash64("_at"), F.lit(shards)).cast("int")
-    held = written(docs.join(sizes, link).groupBy(F.col(link).alias("link"), start.alias("shard"))
-                   .agg(F.count(F.lit(1)).alias("n")), "held-places")
-    held = propagate(held, room, passes, parts)
-
-    # Places: what each key holds in a shard is one run of places; runs past the
-    # shard's last place and unlinked documents go to the places left free.
-    runs = running_start(
-        written(held.withColumn("_at", F.xxhash64("link", "shard")), "held-runs"),
-        ["shard"], "_at", "n", "_slot", ("link",), parts)
-    runs = written(
-        runs.join(F.broadcast(room), "shard")
-        .withColumn("n", F.least("n", F.col("places") - F.col("_slot"))).where("n > 0")
-        .withColumn("_first", F.coalesce(F.sum("n").over(
-            Window.partitionBy("link").orderBy("shard").rowsBetween(
-                Window.unboundedPreceding, -1)), F.lit(0)))
-        .select("link", "_first", "n", "shard", "_slot"), "runs")
-    taken = runs.groupBy("shard").agg(F.sum("n").alias("_taken"))
-    free = (room.join(taken, "shard", "left").withColumn("_taken", F.coalesce("_taken", F.lit(0)))
-            .withColumn("_end", F.sum(F.col("places") - F.col("_taken")).over(
-                Window.orderBy("shard")))  # one row per shard
-            .select("shard", "_taken", "_end",
-                    (F.col("_end") - F.col("places") + F.col("_taken")).alias("_begin")))
+    groups = written(docs.groupBy(F.col(link).alias("link")).agg(F.count(F.lit(1)).alias("n"))
+                     .where("n > 1"), "link-groups")
+    runs = place_groups(groups, places, free, parts)
+    keys = groups.select(F.col("link").alias(link))
 
     linked = running_start(
-        written(docs.join(sizes, link), "linked").withColumn("_one", F.lit(1)),
+        written(docs.join(keys, link), "linked").withColumn("_one", F.lit(1)),
         [link], "_at", "_one", "_rank", ("doc_id",), parts)
     by_key = runs.groupBy(F.col("link").alias("_link")).agg(
-        F.array_sort(F.collect_list(F.struct("_first", "n", "shard", "_slot"))).alias("_runs"))
+        F.collect_list(F.struct("_first", "n", "shard", "_slot")).alias("_runs"))
     run = F.filter("_runs", lambda r: (F.col("_rank") >= r["_first"])
                    & (F.col("_rank") < r["_first"] + r["n"]))
-    linked = (linked.join(written(by_key, "runs-by-key"), F.col(link) == F.col("_link"), "left")
+    linked = (linked.join(written(by_key, "runs-by-key"), F.col(link) == F.col("_link"))
               .withColumn("_run", F.get(run, F.lit(0))))
-    linked = written(linked.select(
+    linked = linked.select(
         *docs.columns, F.col("_run.shard").alias("shard"),
-        (F.col("_run._slot") + F.col("_rank") - F.col("_run._first")).alias("slot")), "placed")
+        (F.col("_run._slot") + F.col("_rank") - F.col("_run._first")).alias("slot"))
 
-    rest = written(docs.join(sizes, link, "left_anti").unionByName(
-        linked.where("shard IS NULL").drop("shard", "slot")), "unplaced")
+    rest = written(docs.join(keys, link, "left_anti"), "unlinked")
     numbered = running_start(rest.withColumn("_all", F.lit(0)).withColumn("_one", F.lit(1)),
                              ["_all"], "_at", "_one", "_rank", ("doc_id",), parts)
-    filled = numbered.join(F.broadcast(free), (F.col("_rank") >= F.col("_begin"))
-                           & (F.col("_rank") < F.col("_end"))).select(
-        *docs.columns, "shard", (F.col("_taken") + F.col("_rank") - F.col("_begin")).alias("slot"))
-    return linked.where("shard IS NOT NULL").unionByName(filled).drop("_at")
+    # From a place among all free ones to the place in its shard.
+    shift = _longs([p - end for p, end in zip(places, accumulate(free), strict=True)])
+    filled = numbered.withColumn("shard", _shard_at("_rank", free)).select(
+        *docs.columns, "shard", (F.col("_rank") + F.get(shift, F.col("shard"))).alias("slot"))
+    return linked.unionByName(filled).drop("_at")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:

@@ -108,6 +108,18 @@ def test_shards_are_even_and_keep_links(spark, hot):
     assert sharding.shard_documents(docs.limit(0), "link").count() == 0
 
 
+@pytest.mark.parametrize("hot", [0, 3000])
+def test_links_hold_when_every_row_has_a_copy(spark, hot):
+    links = [f"k{i // 2}" for i in range(8000)] + ["hot"] * hot
+    docs = written(spark.createDataFrame(list(enumerate(links)), "doc_id long, link string"), "copies")
+    found = sharding.shard_documents(docs, "link", shards=8, rows_per_task=500).toPandas()
+    sizes = found.groupby("shard")["slot"].agg(["size", "nunique", "max"])
+    assert len(found) == len(links) and sizes["size"].max() - sizes["size"].min() <= 1
+    assert (sizes["nunique"] == sizes["size"]).all() and (sizes["max"] == sizes["size"] - 1).all()
+    split = found.groupby("link")["shard"].nunique()
+    assert split.get("hot", 1) <= 3 and (split.drop("hot", errors="ignore") > 1).sum() <= (4 if hot else 0)
+
+
 def test_neighbours_against_all_pairs(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(900, 16))
