@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pairscore.llm.tables import SPACES, read_table, written
 
@@ -84,31 +85,59 @@ def _shares(rows: DataFrame) -> DataFrame:
 def adaptive_limits(rows: DataFrame, spreads: float = 6.0, least_rows: int = 200) -> DataFrame:
     """Upper limits ``max_<measure>`` per language and source, one row each.
 
-    A limit lies ``spreads`` interquartile ranges above the upper quartile.  The
-    sketches of a source with fewer than ``least_rows`` texts are too rough: it uses
-    those of its language, merged from all its sources, or else of all texts.
+    A limit lies ``spreads`` interquartile ranges above the upper quartile of the texts
+    that pass the fixed rules.  The sketches of a source with fewer than ``least_rows``
+    such texts are too rough: it uses those of its language, merged from all its sources,
+    or else of all texts.  So that a source full of junk does not set its own standard, no
+    limit is above that of the other sources of its language.  Where these are too few,
+    the others of all languages count, but not for the length of words.
     """
+    passed = ~F.col("base_failed")
     sketches = written(rows.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]), "quality-sketches")
-
-    def merged(level: str, *keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(
-            F.sum("n").alias(f"n_{level}"),
-            *[F.kll_merge_agg_double(m).alias(f"{m}_{level}") for m in MEASURES])
-
-    by_lang, overall = merged("lang", "lang"), merged("all")
-    levels = (sketches.join(by_lang.withColumnRenamed("lang", "_lang"),
-                            F.col("lang").eqNullSafe(F.col("_lang")))
-              .join(F.broadcast(overall)))  # one row
+        F.count(F.when(passed, 1)).alias("n"),
+        *[F.kll_sketch_agg_double(F.when(passed, F.col(m))).alias(m) for m in MEASURES]),
+        "quality-sketches")
+
+    def merged(groups: DataFrame, level: str, *keys: str) -> DataFrame:
+        """One row per key, with columns ``<name>_<level>`` and the keys as ``_<key>_<level>``."""
+        found = groups.where("n > 0").groupBy(*keys).agg(
+            F.sum("n").alias("_n"), *[F.kll_merge_agg_double(m).alias(f"_{m}") for m in MEASURES])
+        return found.select(*[F.col(k).alias(f"_{k}_{level}") for k in keys],
+                            *[F.col(f"_{c}").alias(f"{c}_{level}") for c in ("n", *MEASURES)])
+
+    def with_others(groups: DataFrame, level: str, *keys: str) -> DataFrame:
+        """Add the sketches merged from the other sources; of many sources, from 15 in 16."""
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy("lang", "source"))
+        groups = groups.withColumn("part", number % 16)  # one row per source
+        sixteenths = merged(groups, "part", *keys, "part").select(
+            *[F.col(f"_{k}_part").alias(k) for k in (*keys, "part")],
+            *[F.col(f"{c}_part").alias(c) for c in ("n", *MEASURES)])
+        others = merged(sixteenths.withColumn("but", F.explode(F.sequence(F.lit(0), F.lit(15))))
+                        .where("but <> part"), level, *keys, "but")
+        same = F.col("part") == F.col(f"_but_{level}")
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_{k}_{level}"))
+        return groups.join(others, same, "left").drop("part")
+
+    levels = with_others(with_others(sketches, "others", "lang"), "elsewhere")
+    levels = (levels.join(merged(sketches, "lang", "lang"),
+                          F.col("lang").eqNullSafe(F.col("_lang_lang")), "left")
+              .join(F.broadcast(merged(sketches, "all")), F.lit(True), "left"))  # one row
 
     def limit(measure: str) -> Column:
         spread, floor = MEASURES[measure]
-        sketch = (F.when(F.col("n") >= least_rows, F.col(measure))
-                  .when(F.col("n_lang") >= least_rows, F.col(f"{measure}_lang"))
-                  .otherwise(F.col(f"{measure}_all")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(high + spreads * F.greatest(high - low, F.lit(spread)), F.lit(floor))
+
+        def above(sketch: Column) -> Column:
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            return high + spreads * F.greatest(high - low, F.lit(spread))
+
+        own = above(F.when(F.col("n") >= least_rows, F.col(measure))
+                    .when(F.col("n_lang") >= least_rows, F.col(f"{measure}_lang"))
+                    .when(F.col("n_all") > 0, F.col(f"{measure}_all")))
+        others = F.when(F.col("n_others") >= least_rows, F.col(f"{measure}_others"))
+        if measure != "word_length":
+            others = others.when(F.col("n_elsewhere") >= least_rows, F.col(f"{measure}_elsewhere"))
+        return F.greatest(F.least(own, above(others)), F.lit(floor))
 
     return levels.select("lang", "source", *[limit(m).alias(f"max_{m}") for m in MEASURES])
 
@@ -122,19 +151,19 @@ def judge_quality(docs: DataFrame, spreads: float = 6.0, least_rows: int = 200)
     and empty texts fail; repeated rows count each; an empty table gives an empty
     result.
     """
-    rows = _shares(written(text_measures(docs), "text-measures"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    rows = _shares(written(text_measures(docs), "text-measures")).withColumn("base_failed", failed)
     limits = adaptive_limits(rows, spreads, least_rows).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
         *[f"max_{m}" for m in MEASURES])
     judged = rows.join(limits, F.col("lang").eqNullSafe(F.col("_lang"))
                        & F.col("source").eqNullSafe(F.col("_source")))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     fits = F.lit(True)
     for m in MEASURES:
         fits = fits & (F.col(m) <= F.col(f"max_{m}"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                         "n_repeat_words", failed.alias("base_failed"),
-                         (~failed & fits).alias("kept"), *MEASURES, *[f"max_{m}" for m in MEASURES])
+                         "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & fits).alias("kept"), *MEASURES, *[f"max_{m}" for m in MEASURES])
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,22 @@ def test_rules_keep_good_and_drop_symbols(spark, sf001):
     assert good > 0.98 and poor < 0.1
 
 
+def test_junk_does_not_raise_its_own_limit(spark):
+    # Invented texts: distinct words, some with symbols, and some that repeat themselves.
+    def text(i, mark=""):
+        return " ".join(f"{mark}w{i}x{k}" for k in range(40))
+
+    rows = [("good", text(i), True) for i in range(300)]
+    junk = [("junk", text(i, "#" * (i % 4)), i % 4 == 0) for i in range(400)]
+    broken = [("alone", "#a #b #c #d #e " * 9, False)] * 200
+    alone = [("alone", text(i), True) for i in range(300)] + [("alone", text(1, "#"), False)]
+    for part in (rows + junk, broken + alone):
+        docs = spark.createDataFrame([(i, t, "en", s) for i, (s, t, _) in enumerate(part)],
+                                     "doc_id long, text string, lang string, source string")
+        found = {r.doc_id: r.kept for r in rules.judge_quality(docs).collect()}
+        assert [found[i] for i in range(len(part))] == [ok for *_, ok in part]
+
+
 def test_url_rules(spark):
     # Invented addresses, some of them malformed.
     cases = [
