@@ -143,9 +143,10 @@ def judge_urls(pages: DataFrame, texts: DataFrame | None = None, column: str = "
 
     host_score = written(host_words.join(weights, "word").groupBy("host").agg(
         F.sum(F.col("weight") * F.col("times")).alias("_host_score")), "host-scores")
-    path_score = written(path_words.select("path", "word").groupBy("path", "word").agg(
-        F.count(F.lit(1)).alias("_n")).join(weights, "word").groupBy("path").agg(
-        F.sum("weight").alias("_path_score")), "path-scores")
+    in_paths = urls.select("path").distinct().select("path", F.explode(in_path).alias("word"))
+    path_score = written(in_paths.groupBy("path", "word").agg(
+        F.count(F.lit(1)).alias("times")).join(weights, "word").groupBy("path").agg(
+        F.sum(F.col("weight") * F.col("times")).alias("_path_score")), "path-scores")
     score = (F.lit(prior) + F.coalesce("_host_score", F.lit(0.0))
              + F.coalesce("_path_score", F.lit(0.0)))
     return (split.join(host_score, "host", "left").join(path_score, "path", "left")

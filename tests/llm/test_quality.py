@@ -107,6 +107,18 @@ def test_url_rules(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_repeated_path_words_count_each_time(spark):
+    # Invented addresses; a month and a day are the same word to the model.
+    cases = ["http://bad.com/05/x", "http://bad.com/07/y", "http://good.com/z", "http://c.org/",
+             "http://c.org/05/", "http://c.org/05/12/", "http://d.org/05/12/"]
+    pages = spark.createDataFrame([(i, url, "<p>good</p>") for i, url in enumerate(cases)],
+                                  "page_id long, url string, html string")
+    found = urls.judge_urls(pages, rules={"bad.com/": "block", "good.com/": "allow"})
+    score = {r.page_id: r.block_score for r in found.collect()}
+    assert score[4] - score[3] > 0.1
+    assert np.isclose(score[5] - score[3], 2 * (score[4] - score[3]))
+
+
 def test_names_are_split_into_known_words(spark):
     counts = spark.createDataFrame([("news", 50), ("paper", 40), ("newspaper", 1), ("the", 90)],
                                    "word string, n long")
