@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pairscore.llm import repeats, simhash
+from pairscore.llm import minhash, repeats, simhash
 from pairscore.llm.components import connected_components
 
 from .helpers import documents, pandas_of
@@ -77,6 +77,44 @@ def test_fingerprints_around_one_value(spark, distance):
     assert {v: found.get(v, v) for v in values} == want
 
 
+def _shingles(text):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+
+
+@pytest.mark.parametrize("block", [3, 1000])
+def test_documents_with_alike_sets_are_grouped(spark, block):
+    rng = random.Random(4)
+    # Invented near copies: a few words of one text changed, so that many pairs are just alike enough.
+    first = [f"w{i}" for i in range(150)]
+    copies = [(100 + i, " ".join(rng.choice("xyz") + w if rng.random() < .012 else w for w in first))
+              for i in range(80)]
+    docs = documents(spark).select("doc_id", "text", "size").unionByName(
+        spark.createDataFrame([(i, t, "") for i, t in copies] + [(None, copies[0][1], ""), (100, copies[0][1], "")],
+                              "doc_id long, text string, size string"))
+    sets = {r.doc_id: _shingles(r.text) for r in docs.collect() if r.doc_id is not None}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2)
+             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    want = _components(sets, links)
+    found = minhash.near_duplicates(docs, block=block).collect()
+    assert len(found) == docs.count()
+    for r in found:
+        if r.doc_id is None:
+            assert r.kept and r.component_id is None
+        else:
+            assert (r.n_shingles, r.component_id, r.kept) == (
+                len(sets[r.doc_id]), want[r.doc_id], want[r.doc_id] == r.doc_id)
+
+
+def test_few_alike_pairs_are_given_up_early():
+    rng = random.Random(9)
+    least = minhash.least_matches(0.85, 1e-4)
+    lost = sum(any(matches < needed for matches, needed in zip(
+        itertools.accumulate(sum(rng.random() < 0.85 for _ in range(minhash.BATCH)) for _ in least),
+        least, strict=True)) for _ in range(2000))
+    assert lost <= 5 and least[-1] > 0.75 * minhash.HASHES
+
+
 def _left(docs):
     """What is left of each text: byte by byte, in order of id."""
     seen, out = set(), {}
@@ -113,6 +151,7 @@ def test_empty_tables(spark):
     none = documents(spark).limit(0)
     assert simhash.near_duplicates(none).count() == 0
     assert repeats.without_repeats(none).count() == 0
+    assert minhash.near_duplicates(none).count() == 0
 
 
 def test_rows_without_an_id_are_left_alone(spark):
