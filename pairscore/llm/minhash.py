@@ -27,12 +27,12 @@ from pairscore.operators.skew import salted_left_join
 BANDS, BAND_HASHES = 32, 8
 #: Hashes in a signature, and how many are compared before a pair is judged anew.
 HASHES, BATCH = 512, 64
-#: Signatures keep one byte of each hash.
+#: Signatures keep one byte of each hash, so a band is 8 bytes.
 KEPT_VALUES = 256
 #: Shingles hashed by all functions at a time.
 CHUNK = 4_096
-#: Pairs and rows of groups that a task compares at a time.
-PAIRS, ROWS = 1 << 16, 4_096
+#: Rows that a task compares at a time, besides those of an unfinished group.
+ROWS = 4_096
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 32, (HASHES, 1), np.uint32) | np.uint32(1)
@@ -63,14 +63,14 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     return joined[np.append(True, joined[1:] != joined[:-1])]
 
 
-def lowest_hashes(found: np.ndarray, hashes: int = HASHES) -> np.ndarray:
-    """The smallest hash of a set of shingles by each of the first hash functions."""
+def signature(found: np.ndarray, hashes: int = HASHES) -> np.ndarray:
+    """One byte of the smallest hash of a set of shingles, by each of the first hash functions."""
     lowest = np.full(hashes, 0xFFFFFFFF, np.uint32)
     short = (found >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), CHUNK):
         np.minimum(lowest, (short[at:at + CHUNK] * _FACTORS[:hashes] + _OFFSETS[:hashes]).min(axis=1),
                    out=lowest)
-    return lowest
+    return (lowest % KEPT_VALUES).astype(np.uint8)
 
 
 def least_matches(similarity: float, miss: float) -> list[int]:
@@ -94,20 +94,17 @@ def sketches(docs: DataFrame, width: int = 5) -> DataFrame:
     """``doc_id, n_shingles, same, bands`` of every row.
 
     ``same`` is equal for equal sets and null for empty ones.  ``bands`` are keys, equal if
-    all hashes of a band are.
+    the signatures agree on a whole band.
     """
-    powers = np.array([pow(_MULTIPLIER, i + 1, 1 << 64) for i in range(BAND_HASHES)], np.uint64)
-
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = np.arange(BANDS, dtype=np.uint64)
+        number = np.arange(BANDS, dtype=np.uint64) * np.uint64(_MULTIPLIER)
         for batch in batches:
             size, same, bands = [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), width)
                 size.append(len(found))
                 same.append(xxhash.xxh128_digest(found.tobytes()) if len(found) else None)
-                lowest = lowest_hashes(found, BANDS * BAND_HASHES).reshape(BANDS, -1)
-                keys = _mixed((lowest.astype(np.uint64) * powers).sum(axis=1, dtype=np.uint64) + number)
+                keys = _mixed(signature(found, BANDS * BAND_HASHES).view(np.uint64) + number)
                 bands.append(keys.view(np.int64) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(same, pa.binary()),
@@ -122,7 +119,7 @@ def shingle_sets(docs: DataFrame, width: int = 5) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t.as_py(), width) for t in batch.column(1)]
-            kept = [(lowest_hashes(s) % KEPT_VALUES).astype(np.uint8).tobytes() for s in found]
+            kept = [signature(s).tobytes() for s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(kept, pa.binary()),
                  pa.array([s.tobytes() for s in found], pa.binary())], ["doc_id", "signature", "shingles"])
@@ -172,15 +169,15 @@ def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent:
                 miss: float, block: int) -> DataFrame:
     """Pairs ``(a, b)`` on a common band that are in different groups and may still be alike.
 
-    ``members`` has ``key, doc_id, first`` with the smallest document of each band, which
-    was compared with all others.  Those outside of its group are compared with the rest, in
+    ``members`` has ``key, band, doc_id, first`` with the smallest document of each band,
+    which was compared with all others.  Those outside of its group are compared with the rest, in
     blocks of about ``block`` documents, so a group of many copies is read only once for
     each that may be missing from it.
     """
     labels = groups.select(F.col("node").alias("doc_id"), F.col("parent").alias("label"))
     firsts = groups.select(F.col("node").alias("first"), F.col("parent").alias("first_label"))
     rows = members.join(labels, "doc_id", "left").join(firsts, "first", "left").select(
-        "key", "doc_id", F.coalesce("label", "doc_id").alias("label"),
+        "key", "band", "doc_id", F.coalesce("label", "doc_id").alias("label"),
         (F.coalesce("label", "doc_id") != F.coalesce("first_label", "first")).alias("outside"),
         (F.col("doc_id") == F.col("first")).alias("done"))
     rows = written(rows.where("NOT done").drop("done"), "labelled-bands")
@@ -191,19 +188,22 @@ def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     home = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     rows = (rows.withColumn("block", F.explode(F.when(F.col("outside"), every).otherwise(F.array(home))))
             .join(sets.select("doc_id", "signature"), "doc_id")
-            .select("key", "block", "doc_id", "label", "outside", "signature")
+            .select("key", "block", "band", "doc_id", "label", "outside", "signature")
             .repartition("key", "block").sortWithinPartitions("key", "block"))
     least = least_matches(percent / 100, miss)
 
     def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
         key, at, doc, label = (table[c].to_numpy() for c in ("key", "block", "doc_id", "label"))
-        outside, kept = table["outside"].to_numpy(), _signatures(table["signature"])
+        band, outside, kept = table["band"].to_numpy(), table["outside"].to_numpy(), _signatures(table["signature"])
+        bands = kept[:, :BANDS * BAND_HASHES].view(np.uint64)
         for step in range(1, len(key)):  # every row with the one ``step`` rows on
             near = (key[step:] == key[:-step]) & (at[step:] == at[:-step])
             if not near.any():
                 break
             i = np.flatnonzero(near & (label[step:] != label[:-step]) & (outside[step:] | outside[:-step]))
             i = i[_possible(kept[i], kept[i + step], least)]
+            # A pair that meets on several bands is listed on the first of them.
+            i = i[(bands[i] == bands[i + step]).argmax(axis=1) == band[i]]
             if len(i):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(doc[i], doc[i + step])), pa.array(np.maximum(doc[i], doc[i + step]))],
@@ -247,7 +247,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 85, miss: fl
     rows = written(sketches(docs, width), "shingle-sketches")
     distinct = written(rows.where("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(
         F.min(F.struct("doc_id", "bands")).alias("first")).select("same", "first.*"), "distinct-sets")
-    keys = distinct.select(F.explode("bands").alias("key"), "doc_id")
+    keys = distinct.select(F.posexplode("bands").alias("band", "key"), "doc_id")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
         "first <> last").drop("last")
     members = written(keys.join(shared, "key"), "shared-bands")
