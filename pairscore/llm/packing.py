@@ -9,6 +9,7 @@ they fit best.  The plan says where the pieces of each length go, by their numbe
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import struct
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +27,18 @@ from tokenizers import Tokenizer
 
 from pairscore.llm.tables import parts_for, read_table, running_start, written
 
-#: Words, and pieces of words, whose tokens a worker remembers; when full it starts anew.
-REMEMBERED = 500_000
-#: Python's split() takes these for white space, the tokenizer does not.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Pieces of words whose tokens a worker remembers; when full it starts anew.
+REMEMBERED = 1_000_000
+#: Text that is tokenized at a time, unless a single one is longer.
+TEXT_BYTES = 1 << 24
+#: Marks at the end of a word that are one piece and no part of the piece before them.
+MARKS = ".,;:!?"
 #: Characters that normalizing does no more than lower-case: printable ASCII and Latin letters.
 PLAIN = [chr(c) for c in (*range(0x21, 0x7F), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))]
 
 
-class WordTokens(dict):
-    """Token ids of words, as little-endian unsigned 32-bit integers.
+class WordTokens:
+    """Token ids of texts, found once for each different word of a batch.
 
     For tokenizers that lower-case letters, keep a run of them in one piece, drop white
     space and never join what it separates: the ids of a text are then those of its
@@ -43,7 +47,6 @@ class WordTokens(dict):
     """
 
     def __init__(self, tokenizer: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.normalize = self.tokenizer.normalizer.normalize_str
@@ -56,7 +59,8 @@ class WordTokens(dict):
         # The model reads bytes written as characters, as the last step writes them.
         self.as_bytes = str.maketrans({c: "".join(p for p, _ in self.split(c)) for c in PLAIN})
 
-    def _piece(self, piece: str) -> bytes:
+    def piece(self, piece: str) -> bytes:
+        """The ids of a piece, as little-endian unsigned 32-bit integers."""
         found = self.pieces.get(piece)
         if found is None:
             if len(self.pieces) >= REMEMBERED:
@@ -65,30 +69,42 @@ class WordTokens(dict):
             found = self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
-    def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            found = self._piece(word.lower())
-        elif self.special(word):
-            found = self._whole(word)
-        elif self.plain(word):
-            pieces = self.cut(word.lower())
-            if not word.isascii():
-                pieces = [p.translate(self.as_bytes) for p in pieces]
-            found = b"".join(map(self._piece, pieces))
-        else:
-            found = b"".join(self._piece(p) for p, _ in self.split(self.normalize(word)))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found
-        return found
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if any(c in text for c in SEPARATORS):
-            return self._whole(text)
-        return b"".join(map(self.__getitem__, text.split()))
+    def word(self, word: str) -> bytes:
+        """The ids of a word, in the same form."""
+        letters = word.rstrip(MARKS)
+        if letters.isalpha() and (letters.isascii() or self.plain(letters)):
+            lower = letters.lower()
+            found = self.piece(lower if lower.isascii() else lower.translate(self.as_bytes))
+            return found if letters == word else found + self.piece(word[len(letters):])
+        if self.special(word):
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+        if self.plain(word):
+            return b"".join(self.piece(p.translate(self.as_bytes)) for p in self.cut(word.lower()))
+        return b"".join(self.piece(p) for p, _ in self.split(self.normalize(word)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where each text begins and ends."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        known = words.flatten().dictionary_encode()
+        ids = list(map(self.word, known.dictionary.to_numpy(zero_copy_only=False)))
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        which = known.indices.to_numpy()
+        # Every word's ids are copied from where they stand among those of the different words.
+        ends = np.append(0, np.cumsum(size[which]))
+        shift = (np.cumsum(size) - size)[which] - ends[:-1]
+        found = flat[np.arange(ends[-1]) + np.repeat(shift, size[which])]
+        offsets = words.offsets.to_numpy()
+        return found, ends[offsets - offsets[0]]
+
+
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Runs of rows, ``(start, length)``, that hold about ``TEXT_BYTES``."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = np.flatnonzero(np.diff(sizes // TEXT_BYTES)) + 1
+    bounds = [0, *edges.tolist(), len(texts)]
+    yield from ((a, b - a) for a, b in itertools.pairwise(bounds) if b > a)
 
 
 _words: dict[int, WordTokens] = {}
@@ -111,10 +127,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words.get(key) or _words.setdefault(key, WordTokens(model.value))
-        for batch in batches:
+        for batch in (b.slice(*part) for b in batches for part in _slices(b.column(1))):
             rows, ids = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                data = words.encode(text.as_py() or "") + end
+            found, ends = words.encode(batch.column(1))
+            for i, doc_id in enumerate(batch.column(0).to_pylist()):
+                data = found[ends[i]:ends[i + 1]].tobytes() + end
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     part = data[at:at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
