@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from pairscore.llm.tables import read_table, written
+from pairscore.llm.tables import ScratchTable, read_table, written
 
 WIDTH = 100
 GRAM = 32
@@ -117,19 +117,33 @@ def sampled_suffixes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray,
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
+#: A suffix's place in one number: where its first stretch starts, how many bytes further the
+#: last one does, and two marks: repeated within its own batch, and new to the index.
+SPAN_BITS, AGAIN, NEW = 7, 2, 1
+
+
+def _low(place: Column) -> Column:
+    return F.shiftright(place, SPAN_BITS + 2).cast("int")
+
+
+def _high(place: Column) -> Column:
+    return _low(place) + F.shiftright(place, 2).bitwiseAND((1 << SPAN_BITS) - 1).cast("int")
+
+
 class SuffixIndex:
     """A family of sorted suffix tables whose sizes grow geometrically.
 
     ``add`` scans a batch of later documents against all tables in one sorted merge and
     files what is new in a table of its own; tables of equal size are merged, so there
     are never more than a logarithm of the number of batches.  A table has one row for
-    each different sampled suffix, with the first place where it occurs.
+    each different sampled suffix, with the first place where it occurs.  Tables that
+    were merged are removed, and ``close`` removes the rest.
     """
 
-    ROWS = "gram long, filed long, doc_id long, low int, high int, again boolean"
+    ROWS = "gram long, filed long, doc_id long, place long"
 
     def __init__(self) -> None:
-        self.levels: list[tuple[int, DataFrame]] = []
+        self.levels: list[tuple[int, DataFrame, ScratchTable]] = []
 
     def add(self, docs: DataFrame, keep: bool = True) -> DataFrame:
         """Scan ``docs``, whose ids are all larger than those of earlier batches.
@@ -138,29 +152,46 @@ class SuffixIndex:
         occurred before, and false where a part of it may have: another suffix, new or
         old, starts alike.  ``keep=False`` leaves the batch out of the index.
         """
-        own = _suffix_rows(docs).withColumn("new", F.lit(True))
-        for _, level in self.levels:
-            own = own.unionByName(level.select("*", F.lit(False).alias("again"),
-                                               F.lit(False).alias("new")))
+        own = _suffix_rows(docs)
+        for _, level, _ in self.levels:
+            own = own.unionByName(level)
         alike = Window.partitionBy("gram")
         # Rows of one document that was delivered twice are both first.
-        first = F.rank().over(Window.partitionBy("gram", "filed").orderBy("doc_id", "low"))
-        scanned = (own.withColumn("first", (first == 1) & ~F.col("again"))
+        first = F.rank().over(Window.partitionBy("gram", "filed").orderBy("doc_id", "place"))
+        new = F.col("place").bitwiseAND(NEW) != 0
+        scanned = (own.withColumn("first", (first == 1) & (F.col("place").bitwiseAND(AGAIN) == 0))
                    .withColumn("shared", F.min("filed").over(alike) != F.max("filed").over(alike))
                    .withColumn("kinds", F.sum(F.col("first").cast("long")).over(alike)))
-        matched = (F.col("new") & ~F.col("first")) | (F.col("first") & F.col("shared"))
-        scanned = written(scanned.where(matched | F.col("new")) if keep else scanned.where(matched),
-                          "scanned-suffixes")
+        matched = (new & ~F.col("first")) | (F.col("first") & F.col("shared"))
+        scanned = scanned.select("gram", "filed", "doc_id", "place", "first",
+                                 F.when(matched, F.col("kinds")).alias("kinds"))
+        matches = scanned.where("kinds IS NOT NULL")
+        if keep:
+            table = ScratchTable(scanned.where(new | F.col("kinds").isNotNull()), "scanned-suffixes")
+            matches = table.rows.where("kinds IS NOT NULL")
+            level = table.rows.where(new & F.col("first")).select(
+                "gram", "filed", "doc_id", F.col("place").bitwiseAND(~(AGAIN | NEW)).alias("place"))
+        found = written(matches.select(
+            "gram", "doc_id", _low(F.col("place")).alias("low"), _high(F.col("place")).alias("high"),
+            "kinds", (~F.col("first")).alias("repeated")), "matched-suffixes")
         if keep:
-            level = (1, scanned.where("new AND first").select("gram", "filed", "doc_id", "low", "high"))
-            while self.levels and self.levels[-1][0] == level[0]:
-                size, other = self.levels.pop()
-                level = (2 * size, written(
-                    other.unionByName(level[1]).repartition("gram").sortWithinPartitions(
-                        "gram", "filed"), "suffix-level"))
-            self.levels.append(level)
-        return scanned.where(matched).select(
-            "gram", "doc_id", "low", "high", "kinds", (~F.col("first")).alias("repeated"))
+            self._file(1, level, table)
+        return found
+
+    def _file(self, size: int, level: DataFrame, table: ScratchTable) -> None:
+        while self.levels and self.levels[-1][0] == size:
+            _, other, old = self.levels.pop()
+            merged = ScratchTable(other.unionByName(level).repartition("gram").sortWithinPartitions(
+                "gram", "filed"), "suffix-level")
+            old.remove()
+            table.remove()
+            size, level, table = 2 * size, merged.rows, merged
+        self.levels.append((size, level, table))
+
+    def close(self) -> None:
+        for _, _, table in self.levels:
+            table.remove()
+        self.levels = []
 
 
 def _suffix_rows(docs: DataFrame) -> DataFrame:
@@ -172,10 +203,10 @@ def _suffix_rows(docs: DataFrame) -> DataFrame:
             # copies of a text do not all meet in one task.
             again = _later_stretches(filed, doc_id, low)
             gram = np.where(again, _mix(filed + np.arange(len(filed), dtype=np.uint64)), gram)
+            place = ((low << SPAN_BITS) + high - low) * 4 + AGAIN * again + NEW
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram.view(np.int64)), pa.array(filed.view(np.int64)),
-                 pa.array(doc_id), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
-                 pa.array(again)], ["gram", "filed", "doc_id", "low", "high", "again"])
+                [pa.array(gram.view(np.int64)), pa.array(filed.view(np.int64)), pa.array(doc_id),
+                 pa.array(place)], ["gram", "filed", "doc_id", "place"])
 
     return docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -299,6 +330,7 @@ def repeated_spans(docs: DataFrame, batches: int = 4, group_limit: int = 20_000)
         batch = docs if low is None else docs.where(F.col("doc_id") > low)
         batch = batch if high is None else batch.where(F.col("doc_id") <= high)
         found.append(index.add(batch, keep=i < len(bounds) - 2))
+    index.close()
     rows = found[0]
     for more in found[1:]:
         rows = rows.unionByName(more)

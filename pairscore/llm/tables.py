@@ -43,10 +43,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     What is written survives lost executors and is not computed again, however
     often it is read.
     """
-    spark = df.sparkSession
-    path = os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return ScratchTable(df, name).rows
+
+
+class ScratchTable:
+    """A table in shared storage that can be removed once nothing reads it any more."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self.spark = df.sparkSession
+        self.path = os.path.join(scratch_root(self.spark), f"{name}-{uuid.uuid4().hex}")
+        df.write.parquet(self.path)
+        self.rows = self.spark.read.schema(df.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def running_start(rows: DataFrame, group: list[str], order: str, size: str, start: str,
