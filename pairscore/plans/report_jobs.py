@@ -12,6 +12,7 @@ from pairscore.operators.duplicates import near_duplicate_pairs
 from pairscore.operators.features import containment_features
 from pairscore.operators.enrich import enrich_pairs
 from pairscore.operators.products import chosen_descriptions
+from pairscore.operators.spelling import correct_search_terms as correct_terms
 from pairscore.operators.terms import stemmed_counts, unpivot_fields
 from pairscore.plans import feature_jobs
 from pairscore.plans.inputs import Inputs
@@ -227,3 +228,11 @@ def rank_products_for_terms(spark: SparkSession, data_dir: str, k: int = 10) ->
     ranked = top_k_by_cosine(queries, documents, k=k)
     return ranked.select(F.col("query").alias("search_key"), "rank",
                          F.col("doc").alias("product_uid"), "score")
+
+
+def correct_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every search term with typos corrected against the words of product titles."""
+    inputs = Inputs(spark, data_dir)
+    columns = ["product_uid", "product_title", "search_term"]
+    pairs = inputs.judged_raw().select(*columns).unionByName(inputs.query_raw().select(*columns))
+    return correct_terms(pairs, pairs)
