@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns documents of
-the same columns; the last returns where their tokens go.
+the same columns; the last returns where their tokens go and, if asked for, the tokens.
 """
 
 from __future__ import annotations
@@ -36,14 +36,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Where a cut splits a character, the rest of that character goes too.
     """
-    cut = repeats.without_repeats(docs)
+    # The cut comes in a column "repeats"; one of the documents' own must not be taken for it.
+    names = [f"_{i}" if c == "repeats" else c for i, c in enumerate(docs.columns)]
+    cut = repeats.without_repeats(docs.toDF(*names))
     lost = "\ufffd"  # stands for bytes that are no whole character
     left = F.make_valid_utf8(F.col("repeats.kept").cast("string"))
     left = F.when(F.contains("text", F.lit(lost)), left).otherwise(F.translate(left, lost, ""))
     text = F.when(F.col("repeats.n_removed") > 0, left).otherwise(F.col("text"))
     cut = cut.withColumn("text", text).where(
         (F.col("repeats.n_removed") == 0) | (F.trim("text", F.lit(SPACES)) != ""))
-    return _measured(cut.select(*docs.columns))
+    return _measured(cut.select(*names).toDF(*docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,9 +53,13 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return _measured(mixing.mixed_documents(docs))
 
 
-def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 2048."""
-    return packing.pack_documents(docs, packing.default_tokenizer())
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str, with_ids: bool = False) -> DataFrame:
+    """Pack the documents' tokens into sequences of 2048.
+
+    ``with_ids`` adds ``ids``, little-endian unsigned 32-bit integers: a sequence is the ids
+    of its pieces by ``offset``.  They take several times the disk of the documents.
+    """
+    return packing.pack_documents(docs, packing.default_tokenizer(), with_ids=with_ids)
 
 
 STAGES = [
@@ -65,9 +71,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents table; each stage's result is written and read again."""
+def run(spark: SparkSession, data_dir: str, with_ids: bool = False) -> DataFrame:
+    """All stages over the documents table; each stage's result is written and read again.
+
+    ``with_ids`` returns the tokens too, so that the sequences can be built from the result.
+    """
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, data_dir)
+    return pack(spark, docs, data_dir, with_ids)
