@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 import corpus_pipeline
+import numpy as np
+from tokenizers import Tokenizer
 
 from pairscore.llm.tables import read_table, written
 
@@ -26,3 +31,24 @@ def test_odd_rows_and_clashing_columns_pass_every_stage(spark, sf0001):
     for docs in (documents(spark), documents(spark).limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, docs, sf0001).count() >= 0
+
+
+def test_the_result_holds_whole_sequences(spark, sf0001):
+    rows = corpus_pipeline.run(spark, sf0001, with_ids=True).collect()
+    sequence = max(r.sequence_id for r in rows if r.offset)
+    parts = sorted((r for r in rows if r.sequence_id == sequence), key=lambda r: r.offset)
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in parts])
+    assert len(parts) > 1 and [r.offset for r in parts] == [
+        sum(r.length for r in parts[:i]) for i in range(len(parts))]
+    assert len(ids) <= 2048 and (ids == 0).sum() >= 1
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    told = "".join(map(tokenizer.id_to_token, ids[ids != 0].tolist())).replace("</w>", " ")
+    texts = " ".join(r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect())
+    known, words = set(re.findall("[a-z]+", texts.lower())), re.findall("[a-z]+", told)
+    assert sum(w in known for w in words) > 0.9 * len(words) > 0
+
+
+def test_a_column_named_like_the_cut_is_kept(spark, sf0001):
+    docs = documents(spark).withColumnRenamed("size", "repeats")
+    cut = corpus_pipeline.cut_repeats(spark, docs, sf0001)
+    assert cut.columns == docs.columns and {r.repeats for r in cut.collect()} == {"x"}
