@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.functions.text import search_key, tokenize
-from pairscore.operators import quality, stats, vocabulary
+from pairscore.operators import bursts, phrases, quality, stats, vocabulary
 from pairscore.operators.duplicates import exact_duplicate_descriptions as group_exact_duplicates
 from pairscore.operators.duplicates import near_duplicate_pairs
 from pairscore.operators.features import containment_features
@@ -236,3 +236,17 @@ def correct_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["product_uid", "product_title", "search_term"]
     pairs = inputs.judged_raw().select(*columns).unionByName(inputs.query_raw().select(*columns))
     return correct_terms(pairs, pairs)
+
+
+def product_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words of product text that belong together, with their strength."""
+    inputs = Inputs(spark, data_dir)
+    columns = ["product_uid", "product_title"]
+    titles = inputs.judged_raw().select(*columns).unionByName(inputs.query_raw().select(*columns))
+    return phrases.product_phrases(
+        phrases.product_texts(titles, inputs.attributes(), inputs.descriptions()))
+
+
+def search_word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each search word was searched far more than usual."""
+    return bursts.search_word_bursts(Inputs(spark, data_dir).queries())

@@ -19,6 +19,7 @@ cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 
@@ -168,6 +169,40 @@ def stream_daily_top_products(spark: SparkSession, data_dir: str, k: int = 10,
         "day", F.col("rank").cast("int"), "product_uid", "pairs")
 
 
+def stream_trending_products(spark: SparkSession, data_dir: str, recent_days: float = 1.0,
+                             usual_days: float = 14.0, work_dir: str | None = None) -> DataFrame:
+    """``product_uid, recent, usual, excess``: which products are searched more than usual now.
+
+    Both rates are searches a day, from counts that halve every ``recent_days`` or
+    ``usual_days``; "now" is the latest search of all products, so a product without new
+    searches fades by itself.  A batch adds one row per product and day, with counts
+    decayed to the end of that day: late searches count by their own time, and no sum
+    depends on which batch a search came in.
+    """
+    work = work_folder(spark, "trending", work_dir)
+    timed = distinct_feed(spark, data_dir).where(F.col("submitted_at").isNotNull())
+    day_length = 86_400_000_000  # microseconds
+    rates = {"recent": recent_days, "usual": usual_days}
+
+    def faded(days, half_life: float):
+        return F.pow(F.lit(2.0), -days / F.lit(float(half_life)))
+
+    def delta(batch: DataFrame) -> DataFrame:
+        at = F.unix_micros("submitted_at")
+        day = F.floor(at / day_length)
+        age = ((day + 1) * day_length - at) / day_length
+        return batch.groupBy("product_uid", day.alias("day")).agg(
+            F.max(at).alias("latest"), *[F.sum(faded(age, h)).alias(name) for name, h in rates.items()])
+
+    deltas = read_deltas(spark, run_with_deltas(timed, work, delta), "product_uid bigint, day bigint, "
+                         "latest bigint, recent double, usual double")
+    now = deltas.select(F.max("latest")).scalar()
+    age = (now - (F.col("day") + 1) * day_length) / day_length
+    return deltas.groupBy("product_uid").agg(*[
+        (F.sum(F.col(name) * faded(age, h)) * F.lit(math.log(2) / h)).alias(name)
+        for name, h in rates.items()]).withColumn("excess", F.col("recent") - F.col("usual"))
+
+
 def stream_containment_features(spark: SparkSession, data_dir: str,
                                 work_dir: str | None = None) -> DataFrame:
     """Raw term-match counts of each arriving pair against the current product text."""
@@ -314,6 +349,18 @@ WHERE submitted_at IS NOT NULL
 GROUP BY 1
 """
 
+TRENDING_PRODUCTS_SQL = """
+WITH searches AS (
+    SELECT DISTINCT id, product_uid, epoch_us(submitted_at) / 86400000000.0 AS day
+    FROM query_pairs WHERE submitted_at IS NOT NULL
+), ages AS (
+    SELECT product_uid, (SELECT max(day) FROM searches) - day AS age FROM searches
+)
+SELECT product_uid, ln(2) * sum(pow(2, -age)) AS recent, ln(2) / 14 * sum(pow(2, -age / 14)) AS usual,
+       ln(2) * sum(pow(2, -age)) - ln(2) / 14 * sum(pow(2, -age / 14)) AS excess
+FROM ages GROUP BY product_uid
+"""
+
 DAILY_TOP_PRODUCTS_SQL = """
 WITH q AS (
     SELECT DISTINCT id, product_uid, CAST(submitted_at AT TIME ZONE 'UTC' AS DATE) AS day

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from pairscore.operators import enrich, models, pairs, products, quality
+from pairscore.operators import enrich, models, pairs, phrases, products, quality
 from pairscore.plans import feature_jobs, model_jobs, report_jobs
 from pairscore.streaming import feeds
 
@@ -35,6 +35,8 @@ CASES = {
     "streamed dedup": (feeds.stream_dedup_query_pairs, pairs.DISTINCT_QUERY_PAIRS_SQL),
     "streamed hourly volume": (feeds.stream_hourly_volume, feeds.HOURLY_VOLUME_SQL),
     "streamed daily top": (feeds.stream_daily_top_products, feeds.DAILY_TOP_PRODUCTS_SQL),
+    "streamed trends": (feeds.stream_trending_products, feeds.TRENDING_PRODUCTS_SQL),
+    "product phrases": (report_jobs.product_phrases, phrases.PRODUCT_PHRASES_SQL),
 }
 
 TABLES = ("judged_pairs", "query_pairs", "product_attributes", "product_descriptions")
@@ -83,7 +85,8 @@ def test_against_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["usable judged pairs", "label quarantine", "attribute text",
-                                  "enriched pairs", "duplicate ids", "missing text"])
+                                  "enriched pairs", "duplicate ids", "missing text", "product phrases",
+                                  "streamed trends"])
 def test_against_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert _rows(job(spark, odd_dir).toPandas()) == _rows(_duck(odd_dir).execute(sql).df())
