@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.functions.text import search_key
-from pairscore.operators import models
+from pairscore.operators import intervals, models
 from pairscore.operators.enrich import enrich_pairs
 from pairscore.operators.features import containment_features
 from pairscore.operators.ranking import ndcg_by_group
@@ -116,3 +116,8 @@ def containment_only_predictions(spark: SparkSession, data_dir: str) -> DataFram
     model = models.fit(models.gradient_boosted_trees(), train)
     return models.predict(model, counts(inputs.queries()))
 
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted relevance with a range that holds the true grade nine times out of ten."""
+    return intervals.prediction_intervals(feature_jobs.relevance_features(spark, data_dir),
+                                          feature_jobs.shared_idf_features(spark, data_dir))
