@@ -4,7 +4,8 @@ Every reader binds columns by name against an explicit schema, so a file with
 reordered or extra columns is read correctly and a missing column becomes null
 instead of silently shifting the others.  Parquet is the default format; CSV
 with a header is accepted too (standard double-quote escaping, so a field such
-as ``"12"" blade, steel"`` stays one field).
+as ``"12"" blade, steel"`` stays one field).  Set ``spark.pairscore.csv.multiLine`` to
+false if no CSV field holds a line break: large files are then split over many tasks.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ PRODUCT_DESCRIPTIONS_SCHEMA = T.StructType([
     T.StructField("product_description", T.StringType()),
 ])
 
+#: Session setting: whether fields of CSV files may hold line breaks (true unless set).
+MULTI_LINE_SETTING = "spark.pairscore.csv.multiLine"
+
 SCHEMAS = {
     "judged_pairs": JUDGED_PAIRS_SCHEMA,
     "query_pairs": QUERY_PAIRS_SCHEMA,
@@ -72,7 +76,8 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     if fmt == "csv":
         # An empty field is null and a quoted empty one is empty text, which Spark tells
         # apart only if null has a mark of its own.
-        opts = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST",
+        opts = {"header": "true", "escape": '"', "mode": "FAILFAST",
+                "multiLine": spark.conf.get(MULTI_LINE_SETTING, "true"),
                 "nullValue": "\u0000", "emptyValue": ""}
         opts.update(options or {})
         # CSV headers are bound by name: read as strings, then select and cast by name.

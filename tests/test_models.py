@@ -32,6 +32,22 @@ def features(spark, sf001):
     return model_jobs.judged_features(spark, sf001)
 
 
+def test_comparison_lists_each_model_with_its_own_error(features):
+    rows = {r.model: r for r in models.compare_models(features).collect()}
+    assert sorted(rows) == sorted(models.REGRESSORS)
+    train, validation = (part.toPandas() for part in models.split(features))
+    for name, row in rows.items():
+        assert (row.train_rows, row.validation_rows) == (len(train), len(validation)) and row.seconds > 0
+        scored = models.train_and_predict_validation(features, models.REGRESSORS[name]()).toPandas()
+        error = np.sqrt(np.mean((scored.prediction - scored.relevance) ** 2))
+        assert len(scored) == len(validation) and row.rmse == pytest.approx(error, abs=1e-9)
+    # Least squares worked out by NumPy alone.
+    x, x_new = (np.column_stack([np.ones(len(t)), np.stack(t.features)]) for t in (train, validation))
+    ours = x_new @ np.linalg.lstsq(x, train.relevance, rcond=None)[0]
+    assert rows["linear_regression"].rmse == pytest.approx(
+        np.sqrt(np.mean((ours - validation.relevance) ** 2)), abs=1e-4)
+
+
 def _mean_baseline(features):
     train, validation = models.split(features)
     mean = train.agg(F.avg("relevance")).first()[0]

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from pairscore.sources.sinks import write_predictions
-from pairscore.sources.tables import read_table
+from pairscore.sources.tables import MULTI_LINE_SETTING, read_table
 
 
 def test_csv_quotes_and_column_order(spark):
@@ -23,6 +23,25 @@ def test_csv_quotes_and_column_order(spark):
     assert rows[1].id == 2 and rows[1].relevance is None and rows[1].product_title is None
 
 
+def test_csv_without_line_breaks_is_split_over_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "attributes.csv")
+    with open(path, "w", encoding="utf-8") as out:  # made-up attribute rows
+        out.write("product_uid,name,value\n")
+        out.writelines(f'{i},"Width, {i % 7}","{i}"" wide"\n' for i in range(20000))
+    whole = read_table(spark, path, "product_attributes", fmt="csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set(MULTI_LINE_SETTING, "false")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        parts = read_table(spark, path, "product_attributes", fmt="csv")
+        assert parts.rdd.getNumPartitions() > 3
+        assert parts.count() == 20000 and parts.exceptAll(whole).count() == 0
+    finally:
+        spark.conf.unset(MULTI_LINE_SETTING)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert whole.rdd.getNumPartitions() == 1
+
+
 def test_prediction_sink_replaces_output(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="sink-"), "predictions")
     first = spark.createDataFrame([(1, 2.5), (2, 1.25)], "id long, prediction double")
