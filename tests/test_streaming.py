@@ -141,3 +141,17 @@ def test_streamed_labels_equal_the_batch_jobs(spark, odd_dir):
     poor = rows.where("status <> 'usable'").select("id", "raw_relevance", "status")
     assert good.count() == usable.count() and good.exceptAll(usable).count() == 0
     assert poor.count() == unusable.count() > 0 and poor.exceptAll(unusable).count() == 0
+
+
+def test_trends_do_not_depend_on_arrival_and_survive_a_restart(spark, sf001, split_feed):
+    work = tempfile.mkdtemp(prefix="stream-")
+
+    def rows(table):
+        return {r.product_uid: (r.recent, r.usual, r.excess) for r in table.collect()}
+
+    at_once = rows(feeds.stream_trending_products(spark, sf001))
+    in_parts = rows(feeds.stream_trending_products(spark, split_feed, work_dir=work))
+    restarted = rows(feeds.stream_trending_products(spark, split_feed, work_dir=work))
+    assert set(restarted) == set(in_parts) == set(at_once)
+    assert all(restarted[p] == pytest.approx(in_parts[p], abs=1e-9) for p in in_parts)
+    assert all(in_parts[p] == pytest.approx(at_once[p], abs=1e-9) for p in at_once)
