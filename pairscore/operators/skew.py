@@ -17,7 +17,7 @@ safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,18 +42,21 @@ def heavy_keys(df: DataFrame, key: str, partitions: int | None = None) -> DataFr
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, salt_from: str,
                      partitions: int | None = None, how: str = "left",
-                     also: tuple[str, ...] = (), counted: DataFrame | None = None) -> DataFrame:
+                     also: tuple[str, ...] = (), counted: DataFrame | None = None,
+                     found: list[Row] | None = None) -> DataFrame:
     """``left JOIN right USING (key)`` (left outer by default), heavy keys of ``left`` spread.
 
     ``salt_from`` names a column of ``left`` whose hash picks the salt of each row.
     Every row of ``right`` with a heavy key is replicated once per salt, so
     ``right`` should hold few rows per key (product text, or a product's buckets).
     ``also`` names further columns to join on.  Heavy keys are found in ``counted``
-    (``left`` by default), which may be a smaller table with the same shares.
+    (``left`` by default), which may be a smaller table with the same shares; repeated
+    joins pass them as ``found``, the collected rows of ``heavy_keys``.
     """
     # The heavy-key table has at most P rows, so it is computed once, brought to
     # the driver and broadcast as a literal table to both sides.
-    found = heavy_keys(left if counted is None else counted, key, partitions).collect()
+    if found is None:
+        found = heavy_keys(left if counted is None else counted, key, partitions).collect()
     schema = T.StructType([left.schema[key], T.StructField("_salts", T.IntegerType())])
     heavy = F.broadcast(left.sparkSession.createDataFrame(
         [(r[key], r["_salts"]) for r in found], schema))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore.functions.text import search_key
-from pairscore.operators import intervals, models
+from pairscore.operators import intervals, models, rank_trees
 from pairscore.operators.enrich import enrich_pairs
 from pairscore.operators.features import containment_features
 from pairscore.operators.ranking import ndcg_by_group
@@ -14,6 +16,8 @@ from pairscore.plans import feature_jobs
 from pairscore.plans.inputs import Inputs
 from pairscore.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 
 def judged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the usable judged pairs, materialised for repeated fits."""
@@ -121,3 +125,20 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted relevance with a range that holds the true grade nine times out of ten."""
     return intervals.prediction_intervals(feature_jobs.relevance_features(spark, data_dir),
                                           feature_jobs.shared_idf_features(spark, data_dir))
+
+
+def learn_to_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, search_key, relevance, score`` of the validation pairs, by trees that learn order.
+
+    Logs the mean NDCG of these scores and that of the boosted trees that learn grades.
+    """
+    keys = Inputs(spark, data_dir).judged().select("id", search_key("search_term").alias("search_key"))
+    features = cut_lineage(feature_jobs.relevance_features(spark, data_dir).select(
+        "id", "relevance", "features").join(keys, "id"), "judged-features")
+    train, validation = models.split(features)
+    keep = ("search_key", "relevance")
+    scores = cut_lineage(rank_trees.order_scores(rank_trees.fit_order(train), validation, keep), "order")
+    grades = models.predict(models.fit(models.gradient_boosted_trees(), train), validation, keep)
+    log.info("mean NDCG on the validation pairs: %s by order, %s by grade", rank_trees.mean_ndcg(scores),
+             rank_trees.mean_ndcg(grades.withColumnRenamed("prediction", "score")))
+    return scores
