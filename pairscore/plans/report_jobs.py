@@ -12,6 +12,7 @@ from pairscore.operators.duplicates import near_duplicate_pairs
 from pairscore.operators.features import containment_features
 from pairscore.operators.enrich import enrich_pairs
 from pairscore.operators.products import chosen_descriptions
+from pairscore.operators.related import related_searches as find_related_searches
 from pairscore.operators.spelling import correct_search_terms as correct_terms
 from pairscore.operators.terms import stemmed_counts, unpivot_fields
 from pairscore.plans import feature_jobs
@@ -250,3 +251,8 @@ def product_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each search word was searched far more than usual."""
     return bursts.search_word_bursts(Inputs(spark, data_dir).queries())
+
+
+def related_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten searches best connected to each search through the products they share."""
+    return find_related_searches(Inputs(spark, data_dir).queries())
