@@ -13,6 +13,9 @@ De-duplication keys on ``id`` alone and has no watermark: a pair counts whenever
 first arrives, however late.  Its state, one row per id seen, is kept in RocksDB on the
 executors' disks and in the stream's checkpoint, not in memory.
 
+Each micro-batch commits every part of that state and reads the static tables again, so
+a backlog of many files is read in a few large batches, not in one for each file.
+
 State and deltas live below ``work_dir``; by default a fresh folder under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 """
@@ -33,9 +36,11 @@ from pairscore.operators import models
 from pairscore.operators.features import HIT_SOURCES, relevance_features
 from pairscore.operators.tfidf import FittedIdf, TermTables
 from pairscore.plans.inputs import Inputs
-from pairscore.session import checkpoint_root, cut_lineage
+from pairscore.session import checkpoint_root, cut_lineage, reuse
 from pairscore.sources.tables import QUERY_PAIRS_SCHEMA, SCHEMAS, table_path
 
+#: A start of a stream reads the files that wait for it in at most so many micro-batches.
+BACKLOG_BATCHES = 4
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -69,15 +74,19 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def feed(spark: SparkSession, data_dir: str, files_per_batch: int = 1,
+def feed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
          table: str = "query_pairs") -> DataFrame:
     """A pairs table as a stream, ``files_per_batch`` files per micro-batch, in file order.
 
     ``<data_dir>/<table>.parquet`` is either a folder that arrival files land in, or a
-    single file (the whole feed arriving at once).
+    single file (the whole feed arriving at once).  By default, batches are as large as it
+    takes to read all present files in ``BACKLOG_BATCHES``.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, table)
+    if files_per_batch is None:
+        files = len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
+        files_per_batch = max(1, math.ceil(files / BACKLOG_BATCHES))
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
@@ -324,11 +333,12 @@ def stream_label_quarantine(spark: SparkSession, data_dir: str,
             "relevance", parse_grade("relevance"))
 
     def file_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = checked(batch)
+        rows = reuse(checked(batch))  # read for both tables, but taken from the feed once
         usable = F.col("status") == "usable"
         for table, part in (("training", rows.where(usable)), (
                 "quarantine", rows.where(~usable).withColumn("reason", F.col("status")))):
             part.write.mode("overwrite").parquet(os.path.join(work, table, f"batch={batch_id}"))
+        rows.unpersist()
 
     query = (distinct_feed(spark, data_dir, "judged_pairs").writeStream.foreachBatch(file_batch)
              .option("checkpointLocation", os.path.join(work, "checkpoint"))

@@ -155,3 +155,34 @@ def test_trends_do_not_depend_on_arrival_and_survive_a_restart(spark, sf001, spl
     assert set(restarted) == set(in_parts) == set(at_once)
     assert all(restarted[p] == pytest.approx(in_parts[p], abs=1e-9) for p in in_parts)
     assert all(in_parts[p] == pytest.approx(at_once[p], abs=1e-9) for p in at_once)
+
+
+def _in_many_files(spark, source, table, files):
+    """A folder with ``table`` of ``source`` as a backlog of ``files`` files."""
+    folder = tempfile.mkdtemp(prefix="backlog-")
+    spark.read.parquet(os.path.join(source, f"{table}.parquet")).repartition(files).write.parquet(
+        os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+def _batches(work):
+    return len([n for n in os.listdir(os.path.join(work, "checkpoint", "commits")) if n.isdigit()])
+
+
+def test_a_backlog_of_label_files_is_read_in_few_batches(spark, sf0001):
+    folder, work = _in_many_files(spark, sf0001, "judged_pairs", 30), tempfile.mkdtemp(prefix="stream-")
+    rows = feeds.stream_label_quarantine(spark, folder, work_dir=work)
+    assert _batches(work) <= feeds.BACKLOG_BATCHES
+    assert rows.exceptAll(feeds.stream_label_quarantine(spark, sf0001)).isEmpty()
+    assert rows.count() == spark.read.parquet(f"{sf0001}/judged_pairs.parquet").select("id").distinct().count()
+
+
+@pytest.mark.parametrize("job", [feeds.stream_dedup_query_pairs, feeds.stream_trending_products,
+                                 feeds.stream_hourly_volume, feeds.stream_daily_top_products])
+def test_a_backlog_of_query_files_is_read_in_few_batches(spark, sf0001, job):
+    folder, work = _in_many_files(spark, sf0001, "query_pairs", 30), tempfile.mkdtemp(prefix="stream-")
+    rows, at_once = job(spark, folder, work_dir=work), job(spark, sf0001)
+    assert _batches(work) <= feeds.BACKLOG_BATCHES
+    assert rows.count() == at_once.count()
+    key = rows.columns[:2] if job is feeds.stream_daily_top_products else rows.columns[:1]
+    assert rows.select(*key).exceptAll(at_once.select(*key)).isEmpty()
