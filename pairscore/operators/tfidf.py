@@ -19,18 +19,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairscore import NUM_BUCKETS
+from pairscore.functions.hashing import bucket_of
 from pairscore.operators.skew import salted_left_join
-from pairscore.session import reuse
+from pairscore.session import cut_lineage, reuse
 from pairscore.operators.terms import (
     PAIR_FIELDS,
     PRODUCT_FIELDS,
-    bucket_counts,
+    hashed_counts,
     stemmed_counts,
     unpivot_fields,
 )
 
 
 EXACT_SUM_TYPE = "decimal(38,18)"
+#: Column of a products table that holds the terms counted by ``with_product_terms``.
+PRODUCT_TERMS = "product_terms"
 
 
 def exact_sum(value: Column) -> Column:
@@ -59,6 +62,22 @@ def require_unique_ids(pairs: DataFrame) -> None:
         raise ValueError(f"pair id {found[0]['id']} occurs {found[0]['_n']} times")
 
 
+def _terms_of_no_text() -> Column:
+    """The terms of a product without text: the empty word, once in each field."""
+    return F.array(*[F.struct(F.lit(name).alias("field"), bucket_of(F.lit("")).alias("bucket"),
+                              F.lit(1).cast("long").alias("count")) for name, _ in PRODUCT_FIELDS])
+
+
+def with_product_terms(products: DataFrame) -> DataFrame:
+    """``products`` with the counted terms of their text, for many ``TermTables`` over them.
+
+    Each batch of pairs then looks its products' terms up instead of analysing text again.
+    """
+    terms = hashed_counts(unpivot_fields(products, ["product_uid"], PRODUCT_FIELDS), ["product_uid"])
+    return products.join(terms.groupBy("product_uid").agg(
+        F.collect_list(F.struct("field", "bucket", "count")).alias(PRODUCT_TERMS)), "product_uid", "left")
+
+
 @dataclass
 class FittedIdf:
     """An IDF table ``field, bucket, doc_freq, idf`` fitted on ``n`` pairs."""
@@ -112,31 +131,38 @@ class TermTables:
 
     @cached_property
     def n_pairs(self) -> Column:
-        """Number of pairs in the batch, as a scalar subquery."""
-        return self.pairs.select(F.count(F.lit(1))).scalar()
+        """Number of pairs in the batch."""
+        return F.lit(self.pairs.count())
 
     # ---- stems and counts --------------------------------------------------------
+    def _pair_texts(self) -> DataFrame:
+        return unpivot_fields(self.pairs, ["id", "product_uid"], PAIR_FIELDS)
+
+    def _product_texts(self) -> DataFrame:
+        return unpivot_fields(self.batch_products, ["product_uid", "n_pairs"], PRODUCT_FIELDS)
+
     @cached_property
     def pair_stems(self) -> DataFrame:
         """``id, product_uid, field, stem, bucket, count`` for search_term and title."""
-        texts = unpivot_fields(self.pairs, ["id", "product_uid"], PAIR_FIELDS)
-        return stemmed_counts(texts, ["id", "product_uid"])
+        return stemmed_counts(self._pair_texts(), ["id", "product_uid"])
 
     @cached_property
     def product_stems(self) -> DataFrame:
         """``product_uid, n_pairs, field, stem, bucket, count`` for description and attributes."""
-        texts = unpivot_fields(self.batch_products, ["product_uid", "n_pairs"], PRODUCT_FIELDS)
-        return stemmed_counts(texts, ["product_uid", "n_pairs"])
+        return stemmed_counts(self._product_texts(), ["product_uid", "n_pairs"])
 
     @cached_property
     def pair_counts(self) -> DataFrame:
         """``id, product_uid, field, bucket, count`` for search_term and title."""
-        return self._keep(bucket_counts(self.pair_stems, ["id", "product_uid"]))
+        return self._keep(hashed_counts(self._pair_texts(), ["id", "product_uid"]))
 
     @cached_property
     def product_counts(self) -> DataFrame:
         """``product_uid, n_pairs, field, bucket, count`` for description and attributes."""
-        return self._keep(bucket_counts(self.product_stems, ["product_uid", "n_pairs"]))
+        if PRODUCT_TERMS in self.products.columns:
+            return self._keep(self.batch_products.select("product_uid", "n_pairs", F.inline(
+                F.coalesce(PRODUCT_TERMS, _terms_of_no_text()))))
+        return self._keep(hashed_counts(self._product_texts(), ["product_uid", "n_pairs"]))
 
     def counts_per_pair(self) -> DataFrame:
         """``id, field, bucket, count`` for all four fields of every pair.
@@ -161,7 +187,8 @@ class TermTables:
         n = self.n_pairs
         table = pair_df.unionByName(product_df).withColumn(
             "idf", idf_value(n, F.col("doc_freq")))
-        return FittedIdf(table, n)
+        # Every weight is read from this small table, so it is made once.
+        return FittedIdf(cut_lineage(table, "idf"), n)
 
     @property
     def idf(self) -> FittedIdf:
