@@ -7,6 +7,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from pairscore.functions.text import search_key
+from pairscore.operators.duplicates import BANDS, min_hash_signatures, near_duplicate_pairs
 from pairscore.operators.terms import stemmed_counts
 from pairscore.plans import feature_jobs, report_jobs
 
@@ -52,3 +53,20 @@ def test_near_duplicates_against_all_pairs(spark, odd_dir):
             assert abs(found[(a, b)] - jaccard) < 1e-12
     assert must <= set(found)
     assert all(value >= 0.7 for value in found.values())
+
+
+def test_products_with_equal_stem_sets_are_compared_as_one(spark):
+    stems = [f"word{i}" for i in range(40)]  # made up
+    rows = [(p, s) for p in range(30) for s in stems] + [(p, s) for p in (50, 51) for s in [*stems, "more"]]
+    found = near_duplicate_pairs(spark.createDataFrame(rows, "product_uid long, stem string")).collect()
+    assert {(r.product_a, r.product_b): r.jaccard for r in found} == {
+        (a, b): 1.0 if (a < 50) == (b < 50) else 40 / 41
+        for a, b in itertools.combinations([*range(30), 50, 51], 2)} and len(found) == 32 * 31 // 2
+
+
+def test_signatures_take_one_row_per_product(spark):
+    sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["b", "a"]), (3, ["c"])], "product_uid long, stems array<string>")
+    signatures = min_hash_signatures(sets)
+    assert "Exchange" not in signatures._jdf.queryExecution().executedPlan().toString()
+    by_product = {p: {r.signature for r in signatures.where(F.col("product_uid") == p).collect()} for p in (1, 2, 3)}
+    assert by_product[1] == by_product[2] and len(by_product[1]) == BANDS and not by_product[1] & by_product[3]
