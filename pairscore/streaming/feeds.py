@@ -34,7 +34,7 @@ from pairscore.functions.grades import grade_problem, parse_grade
 from pairscore.functions.text import containment_hits
 from pairscore.operators import models
 from pairscore.operators.features import HIT_SOURCES, relevance_features
-from pairscore.operators.tfidf import FittedIdf, TermTables
+from pairscore.operators.tfidf import FittedIdf, TermTables, with_product_terms
 from pairscore.plans.inputs import Inputs
 from pairscore.session import checkpoint_root, cut_lineage, reuse
 from pairscore.sources.tables import QUERY_PAIRS_SCHEMA, SCHEMAS, table_path
@@ -232,12 +232,17 @@ def stream_containment_features(spark: SparkSession, data_dir: str,
                                       "attributes_hits int")
 
 
+def _analysed_products(inputs: Inputs) -> DataFrame:
+    """Product text with its terms, analysed once for all micro-batches."""
+    return cut_lineage(with_product_terms(cut_lineage(inputs.products())), "product-terms")
+
+
 def stream_document_frequencies(spark: SparkSession, data_dir: str,
                                 work_dir: str | None = None) -> DataFrame:
     """Per-field document frequencies of hashed stems over the query feed."""
     work = work_folder(spark, "doc-freq", work_dir)
     inputs = Inputs(spark, data_dir)
-    products = cut_lineage(inputs.products())
+    products = _analysed_products(inputs)
 
     totals = os.path.join(work, "totals")
     schema = "field string, bucket int, doc_freq bigint"
@@ -283,7 +288,7 @@ def stream_score_query_pairs(spark: SparkSession, data_dir: str,
     """
     work = work_folder(spark, "score", work_dir)
     inputs = Inputs(spark, data_dir)
-    products = cut_lineage(inputs.products())
+    products = _analysed_products(inputs)
     model, fitted = _scoring_model(inputs, products, work)
     open_tables: list[TermTables] = []
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pairscore.functions.stem import stem
 from pairscore.operators.terms import stem_vocabulary, stemmed_counts
+from pairscore.operators.tfidf import TermTables, with_product_terms
 
 WORDS = ["running", "skies", "'99", "'tis", "bm-87837", "5.5in.", "dogs'", "dog's'", "running ", "cafés",
          "plié", "yay", "by", "screws,", "x-ing", "", "happily!", "flies's"]
@@ -26,3 +27,13 @@ def test_words_are_not_moved_to_meet_their_stems(spark):
     assert {(r.id, r.stem): r["count"] for r in counts.collect()} == {
         (1, "two"): 1, (1, "run"): 2, (1, "dog"): 1, (2, "dog"): 1}
     assert "hashpartitioning(token" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_terms_of_products_counted_beforehand_are_the_same(spark):
+    pairs = spark.createDataFrame([(1, 7, "a drill", "drills"), (2, 8, None, "saw"), (3, 9, "saw", "")],
+                                  "id long, product_uid long, product_title string, search_term string")
+    products = spark.createDataFrame([(7, "red red", "drilling holes"), (8, None, "saws"), (6, "x", "y")],
+                                     "product_uid long, product_attributes string, product_description string")
+    at_once = TermTables(pairs, products).product_counts  # product 9 has no text
+    before = TermTables(pairs, with_product_terms(products)).product_counts.select(at_once.columns)
+    assert sorted(before.collect()) == sorted(at_once.collect()) and before.count() == 7
