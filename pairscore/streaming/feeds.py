@@ -14,7 +14,10 @@ first arrives, however late.  Its state, one row per id seen, is kept in RocksDB
 executors' disks and in the stream's checkpoint, not in memory.
 
 Each micro-batch commits every part of that state and reads the static tables again, so
-a backlog of many files is read in a few large batches, not in one for each file.
+a backlog of many files is read in a few large batches, not in one for each file, and the
+state has a few parts for each core, however many partitions other shuffles have.  A
+stream's own session plans without adaptive execution; jobs that join or analyse text
+write the new pairs of a micro-batch first and go on from there in the caller's session.
 
 State and deltas live below ``work_dir``; by default a fresh folder under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -31,9 +34,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairscore.functions.grades import grade_problem, parse_grade
-from pairscore.functions.text import containment_hits
 from pairscore.operators import models
-from pairscore.operators.features import HIT_SOURCES, relevance_features
+from pairscore.operators.enrich import enrich_pairs
+from pairscore.operators.features import containment_features, relevance_features
 from pairscore.operators.tfidf import FittedIdf, TermTables, with_product_terms
 from pairscore.plans.inputs import Inputs
 from pairscore.session import checkpoint_root, cut_lineage, reuse
@@ -41,6 +44,9 @@ from pairscore.sources.tables import QUERY_PAIRS_SCHEMA, SCHEMAS, table_path
 
 #: A start of a stream reads the files that wait for it in at most so many micro-batches.
 BACKLOG_BATCHES = 4
+#: The state has so many parts for each core, and ``LEAST_STATE_PARTS`` where cores are few.
+STATE_PARTS_PER_CORE = 2
+LEAST_STATE_PARTS = 24
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -98,25 +104,50 @@ def distinct_feed(spark: SparkSession, data_dir: str, table: str = "query_pairs"
     return feed(spark, data_dir, table=table).dropDuplicates(["id"])
 
 
+def run_to_end(stream: DataFrame, work: str, write_batch) -> None:
+    """Hand all that waits for ``stream`` to ``write_batch(batch, batch_id)``.
+
+    The number of state parts is set for the stream alone, at its first start; a restarted
+    stream keeps that of its checkpoint.
+    """
+    spark, key = stream.sparkSession, "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    parts = max(LEAST_STATE_PARTS, STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+    writer = (stream.writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", os.path.join(work, "checkpoint"))
+              .trigger(availableNow=True))
+    spark.conf.set(key, str(min(int(usual), parts)))
+    try:
+        query = writer.start()  # copies the session's settings
+    finally:
+        spark.conf.set(key, usual)
+    query.awaitTermination()
+
+
+def arrived_pairs(spark: SparkSession, batch: DataFrame, work: str, batch_id: int) -> DataFrame:
+    """The pairs of a micro-batch, written once and read back in the session ``spark``.
+
+    A repeated attempt of the batch replaces them.
+    """
+    path = os.path.join(work, "arrived", str(batch_id))
+    pairs = batch.select("id", "product_uid", "product_title", "search_term")
+    pairs.write.mode("overwrite").parquet(path)
+    return spark.read.schema(pairs.schema).parquet(path)
+
+
 def run_with_deltas(stream: DataFrame, work: str, delta_of, after=lambda: None) -> str:
     """Run ``stream`` to completion; each micro-batch writes ``delta_of(batch)``.
 
-    Returns the deltas folder.  ``delta_of`` maps a micro-batch DataFrame to the
-    DataFrame to store for it; ``after`` is called when that is written.
+    Returns the deltas folder.  ``delta_of`` maps a micro-batch DataFrame and its number to
+    the DataFrame to store for it; ``after`` is called when that is written.
     """
     deltas = os.path.join(work, "deltas")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        delta_of(batch).write.mode("overwrite").parquet(os.path.join(deltas, f"batch={batch_id}"))
+        delta_of(batch, batch_id).write.mode("overwrite").parquet(os.path.join(deltas, f"batch={batch_id}"))
         after()
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", os.path.join(work, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_to_end(stream, work, write_batch)
     return deltas
 
 
@@ -136,7 +167,7 @@ def stream_dedup_query_pairs(spark: SparkSession, data_dir: str,
                              work_dir: str | None = None) -> DataFrame:
     """Each distinct query pair written once, as it arrives."""
     work = work_folder(spark, "dedup", work_dir)
-    deltas = run_with_deltas(distinct_feed(spark, data_dir), work, lambda batch: batch)
+    deltas = run_with_deltas(distinct_feed(spark, data_dir), work, lambda batch, _: batch)
     columns = ["id", "product_uid", "product_title", "search_term", "submitted_at"]
     return read_deltas(spark, deltas, QUERY_PAIRS_SCHEMA.simpleString()).select(*columns)
 
@@ -147,7 +178,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str,
     work = work_folder(spark, "hourly", work_dir)
     timed = distinct_feed(spark, data_dir).where(F.col("submitted_at").isNotNull())
 
-    def delta(batch: DataFrame) -> DataFrame:
+    def delta(batch: DataFrame, _: int) -> DataFrame:
         hour = F.date_trunc("hour", "submitted_at").alias("hour_start")
         return batch.select(hour, "id", "product_uid").groupBy("hour_start", "product_uid").agg(
             F.count(F.lit(1)).alias("pairs"))
@@ -164,7 +195,7 @@ def stream_daily_top_products(spark: SparkSession, data_dir: str, k: int = 10,
     work = work_folder(spark, "daily", work_dir)
     timed = distinct_feed(spark, data_dir).where(F.col("submitted_at").isNotNull())
 
-    def delta(batch: DataFrame) -> DataFrame:
+    def delta(batch: DataFrame, _: int) -> DataFrame:
         return batch.groupBy(F.to_date("submitted_at").alias("day"), "product_uid").agg(
             F.count(F.lit(1)).alias("pairs"))
 
@@ -196,7 +227,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str, recent_days: fl
     def faded(days, half_life: float):
         return F.pow(F.lit(2.0), -days / F.lit(float(half_life)))
 
-    def delta(batch: DataFrame) -> DataFrame:
+    def delta(batch: DataFrame, _: int) -> DataFrame:
         at = F.unix_micros("submitted_at")
         day = F.floor(at / day_length)
         age = ((day + 1) * day_length - at) / day_length
@@ -219,13 +250,9 @@ def stream_containment_features(spark: SparkSession, data_dir: str,
     inputs = Inputs(spark, data_dir)
     products = cut_lineage(inputs.products())
 
-    def delta(batch: DataFrame) -> DataFrame:
-        from pairscore.operators.enrich import enrich_pairs
-
-        enriched = enrich_pairs(batch.select("id", "product_uid", "product_title", "search_term"),
-                                products)
-        return enriched.select(
-            "id", *[containment_hits("search_term", text).alias(name) for name, text in HIT_SOURCES])
+    def delta(batch: DataFrame, batch_id: int) -> DataFrame:
+        enriched = enrich_pairs(arrived_pairs(spark, batch, work, batch_id), products)
+        return containment_features(enriched)
 
     deltas = run_with_deltas(distinct_feed(spark, data_dir), work, delta)
     return read_deltas(spark, deltas, "id bigint, title_hits int, description_hits int, "
@@ -249,8 +276,7 @@ def stream_document_frequencies(spark: SparkSession, data_dir: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         """Add the batch to the totals before it; a repeated attempt starts from the same ones."""
-        tables = TermTables(batch.select("id", "product_uid", "product_title", "search_term"),
-                            products)
+        tables = TermTables(arrived_pairs(spark, batch, work, batch_id), products)
         counts = tables.pair_counts.groupBy("field", "bucket").agg(
             F.count(F.lit(1)).alias("doc_freq")).unionByName(
             tables.product_counts.groupBy("field", "bucket").agg(F.sum("n_pairs").alias("doc_freq")))
@@ -261,10 +287,7 @@ def stream_document_frequencies(spark: SparkSession, data_dir: str,
             "overwrite").parquet(os.path.join(totals, str(batch_id)))
         tables.release()
 
-    query = (distinct_feed(spark, data_dir).writeStream.foreachBatch(upsert)
-             .option("checkpointLocation", os.path.join(work, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_to_end(distinct_feed(spark, data_dir), work, upsert)
     last = _last_batch(spark, totals)
     if last is None:
         return spark.createDataFrame([], schema)
@@ -292,8 +315,8 @@ def stream_score_query_pairs(spark: SparkSession, data_dir: str,
     model, fitted = _scoring_model(inputs, products, work)
     open_tables: list[TermTables] = []
 
-    def delta(batch: DataFrame) -> DataFrame:
-        pairs = batch.select("id", "product_uid", "product_title", "search_term")
+    def delta(batch: DataFrame, batch_id: int) -> DataFrame:
+        pairs = arrived_pairs(spark, batch, work, batch_id)
         open_tables.append(TermTables(pairs, products, fitted))
         return models.predict(model, relevance_features(open_tables[-1]))
 
@@ -345,10 +368,7 @@ def stream_label_quarantine(spark: SparkSession, data_dir: str,
             part.write.mode("overwrite").parquet(os.path.join(work, table, f"batch={batch_id}"))
         rows.unpersist()
 
-    query = (distinct_feed(spark, data_dir, "judged_pairs").writeStream.foreachBatch(file_batch)
-             .option("checkpointLocation", os.path.join(work, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_to_end(distinct_feed(spark, data_dir, "judged_pairs"), work, file_batch)
     columns = ["id", "product_uid", "raw_relevance", "relevance", "status"]
     schema = "id bigint, product_uid bigint, raw_relevance string, relevance double, status string"
     parts = [read_deltas(spark, os.path.join(work, table), schema).select(*columns)

@@ -186,3 +186,19 @@ def test_a_backlog_of_query_files_is_read_in_few_batches(spark, sf0001, job):
     assert rows.count() == at_once.count()
     key = rows.columns[:2] if job is feeds.stream_daily_top_products else rows.columns[:1]
     assert rows.select(*key).exceptAll(at_once.select(*key)).isEmpty()
+
+
+@pytest.mark.parametrize("job", ["stream_containment_features"])
+def test_state_has_few_parts_however_many_partitions_shuffles_have(spark, sf0001, job):
+    """Each micro-batch commits every part, so their number must not follow that of shuffles."""
+    key, work = "spark.sql.shuffle.partitions", tempfile.mkdtemp()
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "60")
+    try:
+        getattr(feeds, job)(spark, sf0001, work_dir=work)
+        assert spark.conf.get(key) == "60"
+    finally:
+        spark.conf.set(key, usual)
+    parts = [p for p in os.listdir(os.path.join(work, "checkpoint", "state", "0")) if p.isdigit()]
+    assert len(parts) == max(feeds.LEAST_STATE_PARTS,
+                             feeds.STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
