@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 import golden
 from pairscore import NUM_BUCKETS
 from pairscore.functions.hashing import bucket_of
-from pairscore.operators.features import FEATURE_COLUMNS, relevance_features, similarity_sums
+from pairscore.operators.features import (
+    FEATURE_COLUMNS,
+    pairs_with_sums,
+    relevance_features,
+    similarity_sums,
+)
 from pairscore.operators.pairs import usable_judged_pairs
 from pairscore.operators.products import product_text
 from pairscore.operators.tfidf import TermTables, dense_weights
@@ -145,3 +150,10 @@ def test_repeated_ids_are_rejected(spark):
                                          "product_description string")
     with pytest.raises(ValueError):
         TermTables(pairs, products)
+
+
+def test_pairs_leave_product_text_behind_when_terms_are_matched(golden_tables):
+    """Text joined to pairs would be moved again, once for each pair, to meet the sums."""
+    columns = set(pairs_with_sums(golden_tables).columns)
+    assert {"title_hits", "description_hits", "attributes_hits", "qq"} <= columns
+    assert not columns & {"product_title", "search_term", "product_description", "product_attributes"}
