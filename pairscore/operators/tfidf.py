@@ -12,6 +12,7 @@ size, so it is broadcast to weight the counts without a shuffle.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -34,6 +35,8 @@ from pairscore.operators.terms import (
 EXACT_SUM_TYPE = "decimal(38,18)"
 #: Column of a products table that holds the terms counted by ``with_product_terms``.
 PRODUCT_TERMS = "product_terms"
+#: About so many products have their text analysed in one task.
+PRODUCTS_PER_PART = 2000
 
 
 def exact_sum(value: Column) -> Column:
@@ -125,9 +128,17 @@ class TermTables:
     # ---- inputs at their natural grain -------------------------------------------
     @cached_property
     def batch_products(self) -> DataFrame:
-        """``product_uid, n_pairs, product_attributes, product_description`` for the batch."""
+        """``product_uid, n_pairs, product_attributes, product_description`` for the batch.
+
+        A task counts all terms of its products at once, so there are more parts for more
+        products, whatever the number of shuffle partitions.
+        """
+        shown = self.pairs.agg(F.approx_count_distinct("product_uid")).first()[0]
+        parts = max(self.pairs.sparkSession.sparkContext.defaultParallelism,
+                    math.ceil(shown / PRODUCTS_PER_PART))
         counts = self.pairs.groupBy("product_uid").agg(F.count(F.lit(1)).alias("n_pairs"))
-        return self._keep(counts.join(self.products, "product_uid", "left"))
+        return self._keep(counts.repartition(parts, "product_uid").join(
+            self.products.repartition(parts, "product_uid"), "product_uid", "left"))
 
     @cached_property
     def n_pairs(self) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pairscore.functions.stem import stem
+from pairscore.operators import tfidf
 from pairscore.operators.terms import stem_vocabulary, stemmed_counts
 from pairscore.operators.tfidf import TermTables, with_product_terms
 
@@ -37,3 +38,16 @@ def test_terms_of_products_counted_beforehand_are_the_same(spark):
     at_once = TermTables(pairs, products).product_counts  # product 9 has no text
     before = TermTables(pairs, with_product_terms(products)).product_counts.select(at_once.columns)
     assert sorted(before.collect()) == sorted(at_once.collect()) and before.count() == 7
+
+
+def test_products_are_dealt_to_more_parts_than_shuffles_have(spark, monkeypatch):
+    """A task holds the terms of its products, so parts must grow with their number."""
+    monkeypatch.setattr(tfidf, "PRODUCTS_PER_PART", 10)
+    pairs = spark.range(400).selectExpr(
+        "id", "id AS product_uid", "'drill' AS product_title", "'drill bits' AS search_term")
+    products = spark.range(400).selectExpr(
+        "id AS product_uid", "'steel' AS product_attributes", "concat('part ', id) AS product_description")
+    tables = TermTables(pairs, products)
+    assert tables.batch_products.rdd.getNumPartitions() > 30
+    assert tables.batch_products.count() == 400
+    tables.release()
