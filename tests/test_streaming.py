@@ -193,6 +193,7 @@ def test_a_backlog_of_query_files_is_read_in_few_batches(spark, sf0001, job):
     "stream_dedup_query_pairs",
     "stream_trending_products",
     "stream_hourly_volume",
+    "stream_daily_top_products",
 ])
 def test_state_has_few_parts_however_many_partitions_shuffles_have(spark, sf0001, job):
     """Each micro-batch commits every part, so their number must not follow that of shuffles."""
