@@ -16,7 +16,7 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairscore import NUM_BUCKETS
@@ -71,11 +71,23 @@ def _terms_of_no_text() -> Column:
                               F.lit(1).cast("long").alias("count")) for name, _ in PRODUCT_FIELDS])
 
 
+def product_parts(spark: SparkSession, products: int) -> int:
+    """Into how many parts so many products are dealt to have their text analysed.
+
+    A task counts all terms of its products at once, so there are more parts for more
+    products, whatever the number of shuffle partitions.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(products / PRODUCTS_PER_PART))
+
+
 def with_product_terms(products: DataFrame) -> DataFrame:
     """``products`` with the counted terms of their text, for many ``TermTables`` over them.
 
     Each batch of pairs then looks its products' terms up instead of analysing text again.
+    Products are dealt out once; their terms are counted, gathered and joined where they are.
     """
+    products = products.repartition(
+        product_parts(products.sparkSession, products.count()), "product_uid")
     terms = hashed_counts(unpivot_fields(products, ["product_uid"], PRODUCT_FIELDS), ["product_uid"])
     return products.join(terms.groupBy("product_uid").agg(
         F.collect_list(F.struct("field", "bucket", "count")).alias(PRODUCT_TERMS)), "product_uid", "left")
@@ -128,14 +140,9 @@ class TermTables:
     # ---- inputs at their natural grain -------------------------------------------
     @cached_property
     def batch_products(self) -> DataFrame:
-        """``product_uid, n_pairs, product_attributes, product_description`` for the batch.
-
-        A task counts all terms of its products at once, so there are more parts for more
-        products, whatever the number of shuffle partitions.
-        """
+        """``product_uid, n_pairs, product_attributes, product_description`` for the batch."""
         shown = self.pairs.agg(F.approx_count_distinct("product_uid")).first()[0]
-        parts = max(self.pairs.sparkSession.sparkContext.defaultParallelism,
-                    math.ceil(shown / PRODUCTS_PER_PART))
+        parts = product_parts(self.pairs.sparkSession, shown)
         counts = self.pairs.groupBy("product_uid").agg(F.count(F.lit(1)).alias("n_pairs"))
         return self._keep(counts.repartition(parts, "product_uid").join(
             self.products.repartition(parts, "product_uid"), "product_uid", "left"))

@@ -14,7 +14,7 @@ first arrives, however late.  Its state, one row per id seen, is kept in RocksDB
 executors' disks and in the stream's checkpoint, not in memory.
 
 Each micro-batch commits every part of that state and reads the static tables again, so
-a backlog of many files is read in a few large batches, not in one for each file, and the
+a backlog is read in few batches, as many as its size asks for, not in one for each file, and the
 state has a few parts for each core, however many partitions other shuffles have.  A
 stream's own session plans without adaptive execution; jobs that join or analyse text
 write the new pairs of a micro-batch first and go on from there in the caller's session.
@@ -44,6 +44,8 @@ from pairscore.sources.tables import QUERY_PAIRS_SCHEMA, SCHEMAS, table_path
 
 #: A start of a stream reads the files that wait for it in at most so many micro-batches.
 BACKLOG_BATCHES = 4
+#: A backlog smaller than this is read in one micro-batch, a larger one in more.
+BATCH_BYTES = 128 * 1024 * 1024
 #: The state has so many parts for each core, and ``LEAST_STATE_PARTS`` where cores are few.
 STATE_PARTS_PER_CORE = 2
 LEAST_STATE_PARTS = 24
@@ -85,13 +87,15 @@ def feed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None,
     """A pairs table as a stream, ``files_per_batch`` files per micro-batch, in file order.
 
     ``<data_dir>/<table>.parquet`` is either a folder that arrival files land in, or a
-    single file (the whole feed arriving at once).  By default, batches are as large as it
-    takes to read all present files in ``BACKLOG_BATCHES``.
+    single file (the whole feed arriving at once).  By default, a batch reads about
+    ``BATCH_BYTES``, or more where all present files would take over ``BACKLOG_BATCHES``.
     """
     path = table_path(data_dir, table)
     if files_per_batch is None:
         files = len(spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles())
-        files_per_batch = max(1, math.ceil(files / BACKLOG_BATCHES))
+        folder, fs = _file_system(spark, path)
+        wanted = math.ceil(fs.getContentSummary(folder).getLength() / BATCH_BYTES)
+        files_per_batch = max(1, math.ceil(files / max(1, min(wanted, BACKLOG_BATCHES))))
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     if _is_folder(spark, path):
         return reader.parquet(path)

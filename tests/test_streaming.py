@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 from pairscore.plans import feature_jobs
 from pairscore.streaming import feeds
 
+USUAL_BATCH_BYTES = feeds.BATCH_BYTES
+
+
+@pytest.fixture(autouse=True)
+def several_batches(monkeypatch):
+    """The test tables are small: they still arrive in several micro-batches, as large ones do."""
+    monkeypatch.setattr(feeds, "BATCH_BYTES", 1)
+
 
 def test_dedup_then_restart_adds_nothing(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-")
@@ -208,3 +216,12 @@ def test_state_has_few_parts_however_many_partitions_shuffles_have(spark, sf0001
     parts = [p for p in os.listdir(os.path.join(work, "checkpoint", "state", "0")) if p.isdigit()]
     assert len(parts) == max(feeds.LEAST_STATE_PARTS,
                              feeds.STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def test_a_small_backlog_is_read_in_one_batch(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCH_BYTES", USUAL_BATCH_BYTES)
+    folder, work = _in_many_files(spark, sf0001, "query_pairs", 30), tempfile.mkdtemp(prefix="stream-")
+    rows = feeds.stream_dedup_query_pairs(spark, folder, work_dir=work)
+    assert _batches(work) == 1
+    assert rows.exceptAll(feeds.stream_dedup_query_pairs(spark, sf0001)).isEmpty()
+    assert rows.count() == spark.read.parquet(f"{sf0001}/query_pairs.parquet").select("id").distinct().count()
