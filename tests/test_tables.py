@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from pairscore.operators import enrich, models, pairs, phrases, products, quality
+from pairscore.operators.products import chosen_descriptions
 from pairscore.plans import feature_jobs, model_jobs, report_jobs
 from pairscore.streaming import feeds
 
@@ -98,3 +99,14 @@ def test_quarantine_and_usable_partition_ids(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "judged_pairs.parquet")).select("id").distinct()
     assert usable.intersect(quarantined).count() == 0
     assert usable.union(quarantined).distinct().count() == raw.count()
+
+
+def test_descriptions_are_dealt_out_before_they_are_compared(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "abc"), (1, None), (2, None), (3, "b"), (3, "a")],
+                                 "product_uid long, product_description string")
+    chosen = chosen_descriptions(rows).select("product_uid", "chosen")
+    assert sorted(map(tuple, chosen.collect())) == [(1, "abc"), (2, None), (3, "a")]
+    # An aggregate below the exchange would sort all text of a file in the task that reads it.
+    plan = chosen_descriptions(rows).select("product_uid", "chosen")._jdf.queryExecution().executedPlan()
+    before, after = plan.toString().split("Exchange hashpartitioning(product_uid")
+    assert "Aggregate" in before and "Aggregate" not in after
