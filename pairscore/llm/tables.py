@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from pyspark.sql.window import Window
 #: White space as the operators count words: space and the characters 9 to 13.
 SPACES = " \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Rows sent to a Python worker at a time.  Whole texts are held there and by Spark, each
+#: several times over, so Spark's usual 10,000 take hundreds of megabytes.
+ROWS_AT_A_TIME = 2_500
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +42,19 @@ def scratch_root(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have queries send at most ``ROWS_AT_A_TIME`` rows at a time to Python workers."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    if not 0 < int(usual) <= ROWS_AT_A_TIME:
+        spark.conf.set(key, str(ROWS_AT_A_TIME))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a Parquet table in shared storage and read back.
 
@@ -52,7 +70,8 @@ class ScratchTable:
     def __init__(self, df: DataFrame, name: str):
         self.spark = df.sparkSession
         self.path = os.path.join(scratch_root(self.spark), f"{name}-{uuid.uuid4().hex}")
-        df.write.parquet(self.path)
+        with small_batches(self.spark):
+            df.write.parquet(self.path)
         self.rows = self.spark.read.schema(df.schema).parquet(self.path)
 
     def remove(self) -> None:

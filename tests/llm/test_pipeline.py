@@ -7,6 +7,7 @@ import re
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pairscore.llm.tables import read_table, written
@@ -52,3 +53,14 @@ def test_a_column_named_like_the_cut_is_kept(spark, sf0001):
     docs = documents(spark).withColumnRenamed("size", "repeats")
     cut = corpus_pipeline.cut_repeats(spark, docs, sf0001)
     assert cut.columns == docs.columns and {r.repeats for r in cut.collect()} == {"x"}
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], ["rows"])
+
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    rows = written(spark.range(0, 6000, 1, 1).mapInArrow(sizes, "rows long"), "sizes")
+    assert sorted(r["rows"] for r in rows.collect()) == [1000, 2500, 2500]
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
